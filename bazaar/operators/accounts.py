@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as bf
 from .lines import default_addresses
-from .relational import latest_per_key, scalar
+from .relational import assign_ids, latest_per_key, scalar
 
 ADDRESS_COLUMNS = ["user_id", "address_no", "recipient", "address", "recipient_phone", "request_note", "is_default",
                    "created_at"]
@@ -38,11 +38,11 @@ def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
     status = F.coalesce(F.col("_pre"), F.when(F.col("seq") == F.col("_first"), F.lit("ok")).otherwise(
         F.lit("duplicate_email")))
     base = scalar(users, F.max("user_id"), 0) + 1
-    first_seq = scalar(signups, F.min("seq"), 0)
-    ok = status == "ok"
-    return j.select(
-        "seq", status.alias("status"), "email", F.when(ok, bf.password_digest("password")).alias("password_hash"),
-        F.when(ok, F.lit(base) + F.col("seq") - F.lit(first_seq)).alias("user_id"), "user_name", "phone",
+    ok = F.col("status") == "ok"
+    judged = j.withColumn("status", status)
+    return assign_ids(judged, ok, base, "user_id").select(
+        "seq", "status", "email", F.when(ok, bf.password_digest("password")).alias("password_hash"), "user_id",
+        "user_name", "phone",
     )
 
 

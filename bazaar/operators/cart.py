@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import functions as bf
 from .lines import (LINE_KEY, apply_line_deltas, buyer, first_new_keys, resolve_options, shipping_columns,
                     with_line_details)
-from .relational import null_safe_join, scalar
+from .relational import global_rank, null_safe_join, scalar
 
 
 def cart_view(cart: DataFrame, products: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -195,19 +195,24 @@ def checkout_outcomes(checkouts: DataFrame, cart: DataFrame) -> DataFrame:
     return j.select("seq", "ts", status.alias("status"), "user_id", "is_paid")
 
 
-def numbered_moves(lines: DataFrame, cmds: DataFrame, base: int, order: list[str]) -> DataFrame:
-    """New order ids for lines moved by commands: above ``base`` and rising with the command's seq.
+def number_lines(moved: DataFrame, cmds: DataFrame, base: int, order: list[str], join_on: str = "seq") -> DataFrame:
+    """Order ids for lines moved by commands: above ``base`` and rising with the command's seq.
 
-    Each command owns a block of ``stride`` ids (the most lines any command moves, counted
-    here), so ids never collide and need no global sort.
+    The k-th moving command (in seq order, ranked without a single-partition sort) owns the
+    block of ``stride`` ids starting at ``base + (k - 1) * stride``, where ``stride`` is the most
+    lines one command moves; so ids never collide and stay dense.
     """
-    j = lines.join(cmds, "user_id")
     w = Window.partitionBy("seq").orderBy(*order)
-    j = j.withColumn("_line_no", F.row_number().over(w))
-    stride = scalar(j, F.max("_line_no"), 1)
-    first_seq = scalar(cmds, F.min("seq"), 0)
-    return j.withColumn(
-        "order_id", F.lit(base) + (F.col("seq") - F.lit(first_seq)) * F.lit(stride) + F.col("_line_no") - 1)
+    numbered = moved.withColumn("_line_no", F.row_number().over(w))
+    stride = scalar(numbered, F.max("_line_no"), 1)
+    ranks = global_rank(cmds.select("seq").distinct(), [F.col("seq")], "_k")
+    return numbered.join(ranks, join_on).withColumn(
+        "order_id", (F.lit(base) + (F.col("_k") - 1) * F.lit(stride) + F.col("_line_no") - 1).cast("long"))
+
+
+def numbered_moves(lines: DataFrame, cmds: DataFrame, base: int, order: list[str]) -> DataFrame:
+    """Lines of each moving command's user, with new order ids (see :func:`number_lines`)."""
+    return number_lines(lines.join(cmds, "user_id"), cmds, base, order)
 
 
 def new_order_lines(cart: DataFrame, outcomes: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as bf
-from .cart import BUYER, numbered_moves
+from .cart import BUYER, number_lines, numbered_moves
 from .lines import LINE_KEY, buyer, resolve_options, shipping_columns, with_line_details
-from .relational import null_safe_join, scalar
+from .relational import assign_ids, null_safe_join, scalar
 
 HISTORY = ["user_id", "product_name", "color", "size", "is_exclusive", "quantity", "amount", "arrival_date",
            "arrival_label", "free_shipping", "payable"]
@@ -123,14 +123,13 @@ def stage_outcomes(cmds: DataFrame, payments: DataFrame, products: DataFrame) ->
     status = F.when(invalid, F.lit("invalid_command")).otherwise(F.coalesce("option_status", F.lit("ok")))
     ok = status == "ok"
     base = scalar(payments, F.max("payment_id"), 0) + 1
-    first_seq = scalar(cmds, F.min("seq"), 0)
-    return r.select(
+    judged = r.select(
         "seq", "ts", status.alias("status"), "user_id", "product_id",
         F.when(ok, F.col("res_color_id")).otherwise(F.col("color_id")).alias("color_id"),
         F.when(ok, F.col("res_size_id")).otherwise(F.col("size_id")).alias("size_id"),
         "quantity", F.when(ok, F.col("quantity") * F.col("price")).alias("amount"),
-        F.when(ok, F.lit(base) + F.col("seq") - F.lit(first_seq)).alias("payment_id"),
     )
+    return assign_ids(judged, F.col("status") == "ok", base, "payment_id")
 
 
 def apply_stage(payments: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -226,11 +225,8 @@ def flow_order_lines(payments: DataFrame, flow: DataFrame, order_lines: DataFram
         *payments.columns, F.col("taken_by.seq").alias("seq"), F.col("taken_by.ts").alias("ts"))
     moved = initial.unionByName(staged)
     base = scalar(order_lines, F.max("order_id"), 0) + 1
-    w = Window.partitionBy("seq").orderBy("payment_id")
-    moved = moved.withColumn("_line_no", F.row_number().over(w))
-    stride = scalar(moved, F.max("_line_no"), 1)
-    first_seq = scalar(moved, F.min("seq"), 0)
-    return moved.select(
-        "seq", (F.lit(base) + (F.col("seq") - F.lit(first_seq)) * F.lit(stride) + F.col("_line_no") - 1).alias("order_id"),
-        *LINE_KEY, "quantity", "amount", F.lit(True).alias("is_paid"), F.lit(False).alias("is_deleted"),
-        F.col("ts").alias("created_at"))
+    releases = moved.select("seq", "ts").distinct().withColumn("user_id", F.lit(None).cast("long"))
+    numbered = number_lines(moved, releases, base, ["payment_id"], join_on="seq")
+    return numbered.select(
+        "seq", "order_id", *LINE_KEY, "quantity", "amount", F.lit(True).alias("is_paid"),
+        F.lit(False).alias("is_deleted"), F.col("ts").alias("created_at"))

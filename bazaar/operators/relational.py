@@ -115,6 +115,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     return numbered.withColumn(name, (offset_of + position + 1).cast("int")).drop("__rid")
 
 
+def assign_ids(df: DataFrame, ok: Column, base: int, name: str, order: str = "seq") -> DataFrame:
+    """Give rows where ``ok`` holds consecutive ids from ``base`` in ``order``; NULL elsewhere.
+
+    Ids are dense and rise with ``order`` however sparse its values are, via :func:`global_rank`.
+    """
+    flagged = df.withColumn("__ok", F.coalesce(ok, F.lit(False)))
+    ranked = global_rank(flagged.filter(F.col("__ok")), [F.col(order)], "__n")
+    with_id = ranked.withColumn(name, (F.lit(base) + F.col("__n") - 1).cast("long")).drop("__n")
+    rest = flagged.filter(~F.col("__ok")).withColumn(name, F.lit(None).cast("long"))
+    return with_id.unionByName(rest).drop("__ok")
+
+
 def fan_out_join(big: DataFrame, small: DataFrame, key: str, small_rows: int | None = None,
                  broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Equi-join on a low-cardinality ``key`` whose output is the product of the two sides.

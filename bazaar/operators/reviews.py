@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as bf
 from .catalog import review_stats
-from .relational import first_per_key, rank_within, scalar
+from .relational import assign_ids, first_per_key, rank_within, scalar
 
 REVIEW_ROW = ["product_id", "rank", "review_id", "user_name", "score", "contents", "created_at"]
 
@@ -71,11 +71,9 @@ def review_post_outcomes(posts: DataFrame, reviews: DataFrame) -> DataFrame:
         (F.col("score") > 5, "score_too_high"),
     ])
     base = scalar(reviews, F.max("review_id"), 0) + 1
-    first_seq = scalar(posts, F.min("seq"), 0)
     judged = posts.withColumn("status", status)
-    return judged.withColumn(
-        "review_id", F.when(F.col("status") == "ok", F.lit(base) + F.col("seq") - F.lit(first_seq))
-    ).select("seq", "status", "user_id", "product_id", "score", "review_id", "contents", "ts")
+    return assign_ids(judged, F.col("status") == "ok", base, "review_id").select(
+        "seq", "status", "user_id", "product_id", "score", "review_id", "contents", "ts")
 
 
 def apply_review_posts(reviews: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -125,8 +125,8 @@ o as (
   from j left join f using (k)
 )
 select seq, status, email, case when status = 'ok' then '<digest>' end as password_hash,
-       case when status = 'ok' then (select coalesce(max(user_id), 0) + 1 from shop_users)
-                                    + seq - (select min(seq) from c) end as user_id
+       case when status = 'ok' then (select coalesce(max(user_id), 0) from shop_users)
+                                    + row_number() over (partition by status = 'ok' order by seq) end as user_id
 from o
 """
 

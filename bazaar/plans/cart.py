@@ -248,7 +248,7 @@ moved as (
   from ok join cart_lines k on k.user_id = ok.user_id and k.is_checked
 ),
 stride as (select coalesce(max(line_no), 1) as s from moved)
-select seq, (select coalesce(max(order_id), 0) + 1 from order_lines) + (seq - (select min(seq) from ok))
+select seq, (select coalesce(max(order_id), 0) + 1 from order_lines) + (dense_rank() over (order by seq) - 1)
               * (select s from stride) + line_no - 1 as order_id,
        user_id, product_id, color_id, size_id, quantity, amount, is_paid, false as is_deleted, ts as created_at
 from moved

@@ -200,8 +200,8 @@ select seq, status, user_id, product_id,
        case when status = 'ok' then (case when lv in (2, 3) then color_id end) else color_id end as color_id,
        case when status = 'ok' then (case when lv = 3 then size_id end) else size_id end as size_id,
        quantity, case when status = 'ok' then quantity * price end as amount,
-       case when status = 'ok' then (select coalesce(max(payment_id), 0) + 1 from payments)
-                                    + seq - (select min(seq) from c) end as payment_id
+       case when status = 'ok' then (select coalesce(max(payment_id), 0) from payments)
+                                    + row_number() over (partition by status = 'ok' order by seq) end as payment_id
 from s
 """
 
@@ -224,7 +224,7 @@ moved as (
   from c join f using (user_id, seq) join payments p on p.user_id = c.user_id
 )
 select seq, (select coalesce(max(order_id), 0) + 1 from order_lines)
-            + (seq - (select min(seq) from f)) * (select coalesce(max(line_no), 1) from moved) + line_no - 1
+            + (dense_rank() over (order by seq) - 1) * (select coalesce(max(line_no), 1) from moved) + line_no - 1
          as order_id,
        user_id, product_id, color_id, size_id, quantity, amount, true as is_paid, false as is_deleted,
        ts as created_at

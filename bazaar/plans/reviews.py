@@ -128,8 +128,8 @@ j as (
 """
 ADD_REVIEWS_SQL = _POSTS + """
 select seq, status, user_id, product_id, score,
-       case when status = 'ok' then (select coalesce(max(review_id), 0) + 1 from reviews)
-                                    + seq - (select min(seq) from c) end as review_id
+       case when status = 'ok' then (select coalesce(max(review_id), 0) from reviews)
+                                    + row_number() over (partition by status = 'ok' order by seq) end as review_id
 from j
 """
 

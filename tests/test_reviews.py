@@ -43,5 +43,5 @@ def test_post_scores(spark):
     )
     reviews = spark.createDataFrame([(10,)], "review_id long")
     got = {x.seq: (x.status, x.review_id) for x in review_post_outcomes(posts, reviews).collect()}
-    assert got == {1: ("missing_score", None), 2: ("score_too_high", None), 3: ("ok", 13), 4: ("ok", 14),
-                   5: ("missing_contents", None), 6: ("ok", 16), 7: ("invalid_command", None)}
+    assert got == {1: ("missing_score", None), 2: ("score_too_high", None), 3: ("ok", 11), 4: ("ok", 12),
+                   5: ("missing_contents", None), 6: ("ok", 13), 7: ("invalid_command", None)}
