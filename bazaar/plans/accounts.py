@@ -130,8 +130,6 @@ select seq, status, email, case when status = 'ok' then '<digest>' end as passwo
 from o
 """
 
-AUDIT_LOGINS_SQL = None
-
 USER_PROFILES_SQL = """
 with d as (
   select user_id, arg_min({'recipient': recipient, 'address': address, 'recipient_phone': recipient_phone},
