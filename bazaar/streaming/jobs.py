@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import cart as cart_ops
 from ..operators import reviews as review_ops
 from ..operators import search as search_ops
-from ..schemas import REQUESTS
+from ..schemas import KNOWN_KINDS, REQUESTS
 from ..sources import new_run_dir, read_table, table_path
 
 
@@ -52,7 +52,7 @@ class Versions:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def previous(self, table: str, batch_id: int, base: DataFrame) -> DataFrame:
+    def previous(self, table: str, batch_id: int, base: DataFrame | None) -> DataFrame | None:
         if batch_id == 0 or not _is_dir(self.spark, f"{self.path(table)}/v={batch_id - 1}"):
             return base
         return self.spark.read.parquet(f"{self.path(table)}/v={batch_id - 1}")
@@ -69,6 +69,52 @@ class Versions:
             return empty
         return self.spark.read.parquet(self.path(table)).drop("v")
 
+    def upto(self, table: str, batch_id: int) -> DataFrame:
+        """Rows of every version up to ``batch_id`` (the versions of earlier batches and this one)."""
+        return self.spark.read.parquet(self.path(table)).filter(F.col("v") <= batch_id).drop("v")
+
+    def newest_per_seq(self, table: str, empty: DataFrame) -> DataFrame:
+        """Per seq, the row of the newest version holding it (a later full replay supersedes)."""
+        if not _is_dir(self.spark, self.path(table)):
+            return empty
+        every = self.spark.read.parquet(self.path(table))
+        cols = [c for c in every.columns if c != "v"]
+        best = every.groupBy("seq").agg(F.max_by(F.struct(*cols), "v").alias("_r"))
+        return best.select(*[F.col("_r")[c].alias(c) for c in cols])
+
+
+Save = Callable[[str, DataFrame], DataFrame]
+Apply = Callable[[DataFrame, dict[str, DataFrame], Save], dict[str, DataFrame]]
+
+
+def apply_in_order(versions: Versions, batch: DataFrame, batch_id: int, base: dict[str, DataFrame],
+                   apply: Apply) -> None:
+    """Apply one micro-batch of order-dependent commands as if the whole log were applied in seq order.
+
+    When every seq of the batch lies above the highest seq applied so far (the normal case: the log
+    arrives in seq order), the batch is applied to the tables the previous batch left.  A batch
+    holding an older seq (a file that arrived out of order) is instead replayed with all commands
+    received so far from the base tables, and its outcomes supersede the earlier ones.
+    ``apply(commands, tables, save)`` saves its outcomes as "outcomes" and returns the next tables.
+    """
+    cmds = versions.write("commands", batch, batch_id)
+    lo, hi = cmds.agg(F.min("seq"), F.max("seq")).first()
+    mark = versions.previous("high_water", batch_id, None) if batch_id > 0 else None
+    prev_hi = mark.first()["seq"] if mark is not None else None
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        return versions.write(name, df, batch_id)
+
+    if lo is None or prev_hi is None or lo > prev_hi:
+        tables = {n: versions.previous(n, batch_id, df) for n, df in base.items()}
+        nxt = apply(cmds, tables, save)
+    else:
+        nxt = apply(versions.upto("commands", batch_id), dict(base), save)
+    for n, df in nxt.items():
+        save(n, df)
+    marks = [x for x in (prev_hi, hi) if x is not None]
+    save("high_water", versions.spark.createDataFrame([(max(marks) if marks else None,)], "seq long"))
+
 
 def _run(stream: DataFrame, state: str, fn: Callable[[DataFrame, int], None], name: str) -> None:
     query = (stream.writeStream.queryName(f"{name}_{abs(hash(state)) % 10**8}")
@@ -133,15 +179,17 @@ def stream_review_likes(spark: SparkSession, root: str, state: str | None = None
 
 def stream_searches(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored search terms kept current; each batch applies its searches in seq order after all
-    earlier batches, against the terms the previous batch left."""
+    """Stored search terms kept current; each batch's searches are applied in seq order after
+    all earlier batches (see :func:`apply_in_order`)."""
     state, source, versions = _setup(spark, root, state, source, "stream_searches")
     terms, products = read_table(spark, root, "search_terms"), read_table(spark, root, "products")
 
+    def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
+        outcomes = save("outcomes", search_ops.search_outcomes(cmds, tables["search_terms"], products))
+        return {"search_terms": search_ops.apply_searches(tables["search_terms"], outcomes)}
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = versions.previous("search_terms", batch_id, terms)
-        outcomes = versions.write("outcomes", search_ops.search_outcomes(df, prev, products), batch_id)
-        versions.write("search_terms", search_ops.apply_searches(prev, outcomes), batch_id)
+        apply_in_order(versions, df.drop("kind"), batch_id, {"search_terms": terms}, apply)
 
     _run(request_stream(spark, source, ("search",), ("user_id", "term"), max_files_per_trigger),
          state, batch, "stream_searches")
@@ -154,16 +202,18 @@ def stream_cart_adds(spark: SparkSession, root: str, state: str | None = None, s
     state, source, versions = _setup(spark, root, state, source, "stream_cart_adds")
     cart, products = read_table(spark, root, "cart_lines"), read_table(spark, root, "products")
 
+    def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
+        outcomes = save("outcomes", cart_ops.add_outcomes(cmds, tables["cart_lines"], products))
+        return {"cart_lines": cart_ops.apply_adds(tables["cart_lines"], outcomes)}
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = versions.previous("cart_lines", batch_id, cart)
-        outcomes = versions.write("outcomes", cart_ops.add_outcomes(df, prev, products), batch_id)
-        versions.write("cart_lines", cart_ops.apply_adds(prev, outcomes), batch_id)
+        apply_in_order(versions, df.drop("kind"), batch_id, {"cart_lines": cart}, apply)
 
     _run(request_stream(spark, source, ("cart_add",), ("user_id", "product_id", "color_id", "size_id", "quantity"),
                         max_files_per_trigger), state, batch, "stream_cart_adds")
     empty = spark.createDataFrame([], "seq long, status string, user_id long, product_id long, color_id long,"
                                       " size_id long, quantity long, amount_added long")
-    return versions.all("outcomes", empty)
+    return versions.newest_per_seq("outcomes", empty)
 
 
 def stream_commands(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
@@ -175,17 +225,16 @@ def stream_commands(spark: SparkSession, root: str, state: str | None = None, so
     state, source, versions = _setup(spark, root, state, source, "stream_commands")
     base = {n: read_table(spark, root, n) for n in STATE_TABLES}
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        current = {n: versions.previous(n, batch_id, base[n]) for n in STATE_TABLES}
-        tables, outcomes = apply_log(spark, current, df, save=lambda n, d: versions.write(n, d, batch_id))
-        versions.write("outcomes", outcomes, batch_id)
-        for n, d in tables.items():
-            versions.write(n, d, batch_id)
+    def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
+        nxt, outcomes = apply_log(spark, tables, cmds, save=lambda n, d: save(f"steps/{n}", d))
+        save("outcomes", outcomes)
+        return nxt
 
-    from ..schemas import KNOWN_KINDS
+    def batch(df: DataFrame, batch_id: int) -> None:
+        apply_in_order(versions, df, batch_id, base, apply)
 
     columns = tuple(f for f in REQUESTS.fieldNames() if f not in ("seq", "ts", "kind"))
     _run(request_stream(spark, source, KNOWN_KINDS, columns, max_files_per_trigger), state, batch,
          "stream_commands")
     empty = spark.createDataFrame([], "seq long, kind string, status string")
-    return versions.all("outcomes", empty)
+    return versions.newest_per_seq("outcomes", empty)
