@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,51 +22,58 @@ FOLD_SCHEMA = (
 )
 
 
-def _v(x):
-    return None if pd.isna(x) else int(x)
+def wish_toggle_fold():
+    """The per-partition fold over clustered, sorted toggles (see :func:`toggle_fold`).
 
-
-def _fold_wish_toggles(batches):
-    """Replay each user-product pair's wish state over its commands in ``seq`` order.
-
-    Rows arrive clustered by (user, product) with the stored wish first and commands sorted by
-    seq, possibly split over several batches; the state is carried across batch boundaries, so
-    memory stays one batch however many commands a pair has.
+    Built as a closure with its helpers inside, so Spark ships it to the Python workers by value
+    and they need not import this package.
     """
-    key, has, line = None, False, None
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            k = (_v(r.user_id), _v(r.product_id))
-            if k != key:
-                if key is not None and has:
-                    out.append((None, "final", key[0], key[1], line[0], line[1], None, True))
-                key, has, line = k, False, None
-            if r.is_init:
-                has, line = True, (_v(r.res_color_id), _v(r.res_size_id))
-                continue
-            resolved = (_v(r.res_color_id), _v(r.res_size_id))
-            fail = None if pd.isna(r.option_status) else r.option_status
-            if r.wished:
-                status = "already_wished" if has else (fail or "ok")
-                if status == "ok":
-                    has, line = True, resolved
-            else:
-                status = "not_wished" if not (has and line == resolved) else (fail or "ok")
-                if status == "ok":
-                    has, line = False, None
-            shown = resolved if status == "ok" else (_v(r.color_id), _v(r.size_id))
-            out.append((_v(r.seq), status, k[0], k[1], shown[0], shown[1], bool(r.wished), False))
-        yield pd.DataFrame(out, columns=["seq", "status", "user_id", "product_id", "color_id", "size_id", "wished",
-                                         "is_final"]).astype({"seq": "Int64", "user_id": "Int64", "product_id": "Int64",
-                                                              "color_id": "Int64", "size_id": "Int64",
-                                                              "wished": "boolean", "is_final": "boolean"})
-    if key is not None and has:
-        yield pd.DataFrame([(None, "final", key[0], key[1], line[0], line[1], None, True)],
-                           columns=["seq", "status", "user_id", "product_id", "color_id", "size_id", "wished",
-                                    "is_final"]).astype({"seq": "Int64", "user_id": "Int64", "product_id": "Int64",
-                                                         "color_id": "Int64", "size_id": "Int64",
-                                                         "wished": "boolean", "is_final": "boolean"})
+    import pandas as pd
+
+    columns = ["seq", "status", "user_id", "product_id", "color_id", "size_id", "wished", "is_final"]
+    types = {"seq": "Int64", "user_id": "Int64", "product_id": "Int64", "color_id": "Int64", "size_id": "Int64",
+             "wished": "boolean", "is_final": "boolean"}
+
+    def value(x):
+        return None if pd.isna(x) else int(x)
+
+    def fold(batches):
+        """Replay each user-product pair's wish state over its commands in ``seq`` order.
+
+        Rows arrive clustered by (user, product) with the stored wish first and commands sorted by
+        seq, possibly split over several batches; the state is carried across batch boundaries, so
+        memory stays one batch however many commands a pair has.
+        """
+        key, has, line = None, False, None
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                k = (value(r.user_id), value(r.product_id))
+                if k != key:
+                    if key is not None and has:
+                        out.append((None, "final", key[0], key[1], line[0], line[1], None, True))
+                    key, has, line = k, False, None
+                if r.is_init:
+                    has, line = True, (value(r.res_color_id), value(r.res_size_id))
+                    continue
+                resolved = (value(r.res_color_id), value(r.res_size_id))
+                fail = None if pd.isna(r.option_status) else r.option_status
+                if r.wished:
+                    status = "already_wished" if has else (fail or "ok")
+                    if status == "ok":
+                        has, line = True, resolved
+                else:
+                    status = "not_wished" if not (has and line == resolved) else (fail or "ok")
+                    if status == "ok":
+                        has, line = False, None
+                shown = resolved if status == "ok" else (value(r.color_id), value(r.size_id))
+                out.append((value(r.seq), status, k[0], k[1], shown[0], shown[1], bool(r.wished), False))
+            yield pd.DataFrame(out, columns=columns).astype(types)
+        if key is not None and has:
+            yield pd.DataFrame([(None, "final", key[0], key[1], line[0], line[1], None, True)],
+                               columns=columns).astype(types)
+
+    return fold
 
 
 def toggle_fold(toggles: DataFrame, wishes: DataFrame, products: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -101,7 +107,7 @@ def toggle_fold(toggles: DataFrame, wishes: DataFrame, products: DataFrame, part
     n = partitions or int(toggles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = live.unionByName(init).repartition(n, "user_id", "product_id").sortWithinPartitions(
         "user_id", "product_id", F.col("is_init").desc(), "seq")
-    folded = clustered.mapInPandas(_fold_wish_toggles, FOLD_SCHEMA)
+    folded = clustered.mapInPandas(wish_toggle_fold(), FOLD_SCHEMA)
     return failed.unionByName(folded)
 
 
