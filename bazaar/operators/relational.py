@@ -115,6 +115,50 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     return numbered.withColumn(name, (offset_of + position + 1).cast("int")).drop("__rid")
 
 
+def segmented_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
+                   partitions: int | None = None) -> DataFrame:
+    """Number each key's rows 1..n in ``order`` even when one key holds a large share of the rows.
+
+    A window partitioned by the key would sort a hot key in one task.  Here rows are
+    range-partitioned on (key, order), so a hot key is cut into several ranges; each
+    (range, key) part is numbered by a window, and the parts of a key that spans ranges are
+    shifted by the row counts of its earlier parts.  Only the first and last key of each range
+    can span ranges, so the counts needed are at most two per range, collected to the driver
+    and broadcast back.
+    """
+    from ..sources.tables import work_root
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(spark)
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn(
+        "__pid", F.spark_partition_id()).checkpoint(eager=True)
+    key = F.struct(*[F.col(k) for k in keys])
+    edges = ranged.groupBy("__pid").agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
+    edge_keys = {tuple(r["lo"]) for r in edges} | {tuple(r["hi"]) for r in edges}
+    schema = df.select(*keys).schema
+    offsets_rows = []
+    if edge_keys:
+        edge_df = spark.createDataFrame(sorted(edge_keys, key=repr), schema)
+        parts = null_safe_join(ranged.select("__pid", *keys), F.broadcast(edge_df), keys, "left_semi").groupBy(
+            "__pid", *keys).agg(F.count(F.lit(1)).alias("c")).collect()
+        by_key: dict[tuple, list[tuple[int, int]]] = {}
+        for r in parts:
+            by_key.setdefault(tuple(r[k] for k in keys), []).append((r["__pid"], r["c"]))
+        for k, pcs in by_key.items():
+            running = 0
+            for pid, c in sorted(pcs):
+                if running:
+                    offsets_rows.append((pid, *k, running))
+                running += c
+    offsets = spark.createDataFrame(offsets_rows, f"__pid int, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema.fields)}, __off long")
+    w = Window.partitionBy("__pid", *keys).orderBy(*order)
+    local = ranged.withColumn("__local", F.row_number().over(w))
+    joined = null_safe_join(local, F.broadcast(offsets), ["__pid", *keys], "left")
+    return joined.withColumn(name, (F.col("__local") + F.coalesce("__off", F.lit(0))).cast("int")).drop(
+        "__pid", "__local", "__off")
+
+
 def assign_ids(df: DataFrame, ok: Column, base: int, name: str, order: str = "seq") -> DataFrame:
     """Give rows where ``ok`` holds consecutive ids from ``base`` in ``order``; NULL elsewhere.
 

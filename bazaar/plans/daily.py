@@ -131,11 +131,15 @@ def apply_log(spark: SparkSession, tables: dict[str, DataFrame], log: DataFrame,
 
 
 def advance_shop_state(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
-    """Apply the whole log to all snapshots; publish next snapshots and outcomes together."""
+    """Apply the whole log to all snapshots; publish next snapshots and outcomes together.
+
+    The de-duplicated log is saved partitioned by kind, so each step's command table is a
+    partition-pruned scan.
+    """
     run = run or Run(spark, "advance_shop_state")
     known, other = split_requests(read_requests(spark, root))
     run.save("quarantine", other)
-    log = run.save("commands", known)
+    log = run.save("commands", known, partition_by=("kind",))
     tables = {n: read_table(spark, root, n) for n in STATE_TABLES}
     nxt, outcomes = apply_log(spark, tables, log, save=lambda n, d: run.save(f"steps/{n}", d))
     saved = run.save("outcomes", outcomes)
