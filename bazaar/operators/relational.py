@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Row count up to which the small side of a fan-out join is broadcast; beyond it the join is salted.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 # Rows that one salted task of a fan-out join should produce at most.
 FAN_OUT_ROWS_PER_TASK = 5_000_000
 
@@ -171,22 +171,32 @@ def assign_ids(df: DataFrame, ok: Column, base: int, name: str, order: str = "se
     return with_id.unionByName(rest).drop("__ok")
 
 
-def fan_out_join(big: DataFrame, small: DataFrame, key: str, small_rows: int | None = None,
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fan_out_join(big: DataFrame, small: DataFrame, key: str, broadcast_limit: int = BROADCAST_ROW_LIMIT,
+                 rows_per_task: int = FAN_OUT_ROWS_PER_TASK) -> DataFrame:
     """Equi-join on a low-cardinality ``key`` whose output is the product of the two sides.
 
-    A hash or sort-merge join would put each key value into one task.  When ``small`` has at
-    most ``broadcast_limit`` rows (counted here) it is broadcast and the join runs in parallel
-    over ``big``; beyond that both sides are salted: ``big`` rows spread over ``s`` buckets and
-    ``small`` rows are copied into each bucket.
+    A hash or sort-merge join would put each key value, and its whole share of the output, into
+    one task.  When ``small`` has at most ``broadcast_limit`` rows (counted here) it is broadcast
+    and the join runs in parallel over ``big``'s partitions.  Beyond that the join is salted: the
+    output size is computed from per-key row counts, ``s`` salts give each task about
+    ``rows_per_task`` output rows, the side with fewer rows is copied once per salt and the other
+    side's rows are spread over the salts.
     """
-    rows = small.count() if small_rows is None else small_rows
-    if rows <= broadcast_limit:
+    small_counts = {r[key]: r["n"] for r in small.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
+    small_rows = sum(small_counts.values())
+    if small_rows <= broadcast_limit:
         return big.join(F.broadcast(small), key)
-    salts = max(2, min(1024, rows // max(1, FAN_OUT_ROWS_PER_TASK // 1000)))
-    salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, [key, "__salt"]).drop("__salt")
+    big_counts = {r[key]: r["n"] for r in big.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
+    output = sum(n * small_counts.get(k, 0) for k, n in big_counts.items())
+    salts = int(max(1, min(4096, -(-output // rows_per_task))))
+    copy_big = sum(big_counts.values()) < small_rows
+
+    def salted(df: DataFrame, copy: bool) -> DataFrame:
+        if copy:
+            return df.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+
+    return salted(big, copy_big).join(salted(small, not copy_big), [key, "__salt"]).drop("__salt")
 
 
 def count_by(df: DataFrame, key: str, name: str, where: Column | None = None) -> DataFrame:

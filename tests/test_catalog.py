@@ -52,3 +52,15 @@ def test_no_reviews_gives_null_in_cards_and_zero_in_detail(spark, sf0001):
     no_rev = {r.product_id for r in cards.filter("avg_score is null").collect()}
     zero = {r.product_id: r.avg_score for r in detail.filter(detail.product_id.isin(list(no_rev))).collect()}
     assert set(zero) == no_rev and all(v == 0.0 for v in zero.values())
+
+
+def test_fan_out_join_salted_path_equals_plain_join(spark):
+    from bazaar.operators.relational import fan_out_join
+
+    big = spark.createDataFrame([(u, u % 3) for u in range(300)], "user_id long, category int")
+    small = spark.createDataFrame([(p, p % 3, f"p{p}") for p in range(90)], "product_id long, category int, name string")
+    want = sorted(tuple(r) for r in big.join(small, "category").collect())
+    salted = fan_out_join(big, small, "category", broadcast_limit=10, rows_per_task=500)
+    assert sorted(tuple(r) for r in salted.select(*big.join(small, "category").columns).collect()) == want
+    swapped = fan_out_join(small, big, "category", broadcast_limit=10, rows_per_task=500)
+    assert sorted(tuple(r) for r in swapped.select(*big.join(small, "category").columns).collect()) == want
