@@ -1,6 +1,6 @@
 """Sources and sinks: Parquet snapshots, the request log, JSON exports and JDBC."""
 
-from .requests import SchemaMismatch, check_schema, commands, commands_of, read_requests
+from .requests import SchemaMismatch, check_schema, commands, commands_of, read_log_file, read_requests
 from .tables import (
     is_published,
     new_run_dir,
@@ -13,6 +13,6 @@ from .tables import (
 )
 
 __all__ = [
-    "SchemaMismatch", "check_schema", "commands", "commands_of", "read_requests", "is_published",
+    "SchemaMismatch", "check_schema", "commands", "commands_of", "read_log_file", "read_requests", "is_published",
     "new_run_dir", "publish", "read_table", "read_tables", "table_path", "work_root", "write_table",
 ]

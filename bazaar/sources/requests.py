@@ -31,6 +31,19 @@ def read_requests(spark: SparkSession, root: str, strict: bool = True) -> DataFr
     return spark.read.schema(REQUESTS).parquet(path)
 
 
+def read_log_file(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Read request payloads delivered as JSON lines (or CSV) with the log's declared schema.
+
+    Parsing fails on a value of the wrong type instead of turning it into NULL.
+    """
+    reader = spark.read.schema(REQUESTS).option("mode", "FAILFAST")
+    if fmt == "json":
+        return reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
+    if fmt == "csv":
+        return reader.option("header", "true").csv(path)
+    raise ValueError(f"unsupported log format: {fmt}")
+
+
 def commands(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """One row per distinct ``seq`` of ``kind`` (compared exactly), with ``seq, ts`` and ``columns``.
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import SCHEMAS
 
 PUBLISHED_MARKER = "_PUBLISHED"
+# Timestamps in JSON exports keep their microseconds.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def table_path(root: str, name: str) -> str:
@@ -62,6 +64,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` to a new ``path`` (failing if it exists) as Parquet or JSON lines."""
     writer = df.write.mode("errorifexists")
+    if fmt == "json":
+        writer = writer.option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)

@@ -30,3 +30,26 @@ def test_publish_marker_written_last(spark, scratch_dir):
     assert not is_published(run.dir)
     run.commit()
     assert is_published(run.dir)
+
+
+def test_json_log_round_trip(spark, sf0001, scratch_dir):
+    """The log written as JSON lines reads back to the same rows with the declared types."""
+    from bazaar.sources import read_log_file, read_requests, write_table
+
+    log = read_requests(spark, sf0001)
+    path = write_table(log, f"{scratch_dir}/log-json", "json")
+    back = read_log_file(spark, path, "json")
+    assert back.schema == log.schema
+    assert sorted(spark_rows(back)) == sorted(spark_rows(log))
+
+
+def test_json_log_with_a_wrong_type_fails(spark, scratch_dir):
+    import pytest
+
+    from bazaar.sources import read_log_file
+
+    path = f"{scratch_dir}/bad.json"
+    with open(path, "w") as f:
+        f.write('{"seq": "not-a-number", "ts": "2026-11-02T10:00:00", "kind": "click"}\n')
+    with pytest.raises(Exception):
+        read_log_file(spark, path, "json").collect()
