@@ -53,3 +53,12 @@ def test_json_log_with_a_wrong_type_fails(spark, scratch_dir):
         f.write('{"seq": "not-a-number", "ts": "2026-11-02T10:00:00", "kind": "click"}\n')
     with pytest.raises(Exception):
         read_log_file(spark, path, "json").collect()
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch_dir):
+    from bazaar.__main__ import main
+    from bazaar.plans import job_names
+
+    assert "home_shelves" in job_names() and "stream_clicks" in job_names()
+    assert main(["home_shelves", sf0001, f"{scratch_dir}/shelves"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/shelves").count() == 20
