@@ -70,9 +70,14 @@ def as_timestamp(value: str | _dt.datetime | _dt.date) -> _dt.datetime:
     return _dt.datetime.fromisoformat(value)
 
 
+def timestamp_literal(value: str | _dt.datetime | _dt.date) -> Column:
+    """A wall-clock time as a TIMESTAMP_NTZ literal, independent of the session time zone."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def arrival_date(ts: str | Column | _dt.datetime, days: int = 2) -> Column:
     """Calendar date ``days`` after a timestamp column or a fixed run time."""
-    base = F.lit(as_timestamp(ts)) if isinstance(ts, (_dt.datetime, _dt.date)) else col(ts)
+    base = timestamp_literal(ts) if isinstance(ts, (_dt.datetime, _dt.date)) else col(ts)
     return F.date_add(F.to_date(base), days)
 
 

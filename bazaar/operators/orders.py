@@ -84,7 +84,7 @@ def apply_cancels(order_lines: DataFrame, outcomes: DataFrame, products: DataFra
 
 def expiring_lines(order_lines: DataFrame, cancelled: DataFrame, as_of: _dt.datetime, min_age_days: int = 0) -> DataFrame:
     """Unpaid lines old enough and not yet archived, as archive rows."""
-    cutoff = F.lit(as_of) - F.make_interval(days=F.lit(min_age_days))
+    cutoff = bf.timestamp_literal(as_of) - F.make_interval(days=F.lit(min_age_days))
     due = order_lines.filter(~F.col("is_paid") & (F.col("created_at") <= cutoff))
     return due.join(cancelled.select("order_id").distinct(), "order_id", "left_anti").select(
         "order_id", *LINE_KEY, "quantity", "amount")

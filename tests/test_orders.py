@@ -90,3 +90,26 @@ def test_flow_equals_sequential_replay(spark):
     products = spark.createDataFrame([(1, "p", None, None, 10, 1, 1, False, 0, 0, False, None, None)], PRODUCTS)
     got = {r.seq: (r.status, r.lines) for r in buy_now_flow(c_df, p_df, products).collect()}
     assert got == _model(payments, cmds)
+
+
+def test_run_dates_ignore_the_session_time_zone(spark, sf0001):
+    """Arrival promises and the expiry cut-off are wall-clock values in any session time zone."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        from bazaar.plans import catalog
+
+        labels = {r.arrival_label for r in catalog.product_detail(spark, sf0001).collect()}
+        assert labels == {"모레 12/2 도착 예정"}
+        from bazaar.operators.orders import expiring_lines
+
+        lines = spark.createDataFrame(
+            [(1, 1, 1, None, None, 1, 10, False, False, dt.datetime(2026, 11, 30, 4, 0)),
+             (2, 1, 1, None, None, 1, 10, False, False, dt.datetime(2026, 11, 30, 4, 0, 1))],
+            "order_id long, user_id long, product_id long, color_id long, size_id long, quantity long, amount long,"
+            " is_paid boolean, is_deleted boolean, created_at timestamp_ntz")
+        archive = spark.createDataFrame([], "order_id long")
+        got = [r.order_id for r in expiring_lines(lines, archive, dt.datetime(2026, 11, 30, 4)).collect()]
+        assert got == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
