@@ -12,10 +12,6 @@ from .cart import BUYER, number_lines, numbered_moves
 from .lines import LINE_KEY, buyer, resolve_options, shipping_columns, with_line_details
 from .relational import assign_ids, null_safe_join, scalar
 
-HISTORY = ["user_id", "product_name", "color", "size", "is_exclusive", "quantity", "amount", "arrival_date",
-           "arrival_label", "free_shipping", "payable"]
-
-
 def order_history(order_lines: DataFrame, products: DataFrame, active_only: bool = False) -> DataFrame:
     """Distinct purchased lines with names, arrival two days after the order, and per-line shipping.
 

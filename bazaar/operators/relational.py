@@ -24,15 +24,6 @@ def scalar(df: DataFrame, expr: Column, default=None):
     return default if value is None else value
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition equating ``keys`` with NULL equal to NULL (still an equi-join key)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, keeping the left copy of the key columns."""
     r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
@@ -197,10 +188,3 @@ def fan_out_join(big: DataFrame, small: DataFrame, key: str, broadcast_limit: in
         return df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
 
     return salted(big, copy_big).join(salted(small, not copy_big), [key, "__salt"]).drop("__salt")
-
-
-def count_by(df: DataFrame, key: str, name: str, where: Column | None = None) -> DataFrame:
-    """Rows per ``key`` (optionally only those matching ``where``)."""
-    if where is not None:
-        df = df.filter(where)
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

@@ -159,16 +159,18 @@ def new_viewer_pairs(outcomes: DataFrame, product_clicks: DataFrame) -> DataFram
     return pairs.join(product_clicks.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
 
 
+def add_clicks(counters: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``(product_id, click_count)`` raised by the valid clicks, combined map-side per product."""
+    gained = outcomes.filter(F.col("status") == "ok").groupBy("product_id").agg(F.count(F.lit(1)).alias("gained"))
+    return counters.select("product_id", "click_count").join(gained, "product_id", "left").select(
+        "product_id", (F.col("click_count") + F.coalesce("gained", F.lit(0))).alias("click_count"))
+
+
 def click_counters(products: DataFrame, outcomes: DataFrame, new_pairs: DataFrame) -> DataFrame:
     """Per product: stored clicks plus valid clicks, and the number of first-time viewers."""
-    gained = outcomes.filter(F.col("status") == "ok").groupBy("product_id").agg(F.count(F.lit(1)).alias("gained"))
     viewers = new_pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("new_viewers"))
-    return products.select("product_id", "click_count").join(gained, "product_id", "left").join(
-        viewers, "product_id", "left"
-    ).select(
-        "product_id", (F.col("click_count") + F.coalesce("gained", F.lit(0))).alias("click_count"),
-        F.coalesce("new_viewers", F.lit(0)).cast("long").alias("new_viewers"),
-    )
+    return add_clicks(products, outcomes).join(viewers, "product_id", "left").select(
+        "product_id", "click_count", F.coalesce("new_viewers", F.lit(0)).cast("long").alias("new_viewers"))
 
 
 def apply_click_counters(products: DataFrame, counters: DataFrame) -> DataFrame:

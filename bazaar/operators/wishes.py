@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lines import LINE_KEY, resolve_options, with_line_details
-from .relational import null_safe_join
 
 
 def wish_list(wishes: DataFrame, products: DataFrame) -> DataFrame:

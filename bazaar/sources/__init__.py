@@ -4,7 +4,6 @@ from .requests import SchemaMismatch, check_schema, commands, commands_of, read_
 from .tables import (
     is_published,
     new_run_dir,
-    publish,
     read_table,
     read_tables,
     table_path,
@@ -14,5 +13,5 @@ from .tables import (
 
 __all__ = [
     "SchemaMismatch", "check_schema", "commands", "commands_of", "read_log_file", "read_requests", "is_published",
-    "new_run_dir", "publish", "read_table", "read_tables", "table_path", "work_root", "write_table",
+    "new_run_dir", "read_table", "read_tables", "table_path", "work_root", "write_table",
 ]

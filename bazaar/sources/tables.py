@@ -8,7 +8,6 @@ every table of it is complete.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import os
 import tempfile
 import uuid
@@ -72,17 +71,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     return path
 
 
-def publish(spark: SparkSession, run_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write several tables under ``run_dir`` and mark the version complete only after all."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = write_table(df, f"{run_dir}/{name}.parquet")
-    manifest = json.dumps({"tables": sorted(paths)})
-    marker = spark.createDataFrame([(manifest,)], "manifest string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{run_dir}/{PUBLISHED_MARKER}")
-    return paths
-
-
 def is_published(run_dir: str) -> bool:
     """True once ``publish`` finished writing every table of ``run_dir`` (local paths)."""
     return os.path.exists(os.path.join(run_dir, PUBLISHED_MARKER))

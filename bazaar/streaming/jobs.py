@@ -132,30 +132,41 @@ def stream_clicks(spark: SparkSession, root: str, state: str | None = None, sour
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Click counters and first-viewer pairs, kept current per micro-batch.
 
-    New pairs are de-duplicated against the stored pairs and every earlier batch's pairs, then
-    written to the pair sink once; the counter table is rewritten after each batch.
+    Two queries read the log.  One counts valid clicks (copies dropped by seq) into a counter
+    table rewritten after each batch.  The other keeps the valid (user, product) pairs in the
+    streaming de-duplication state, so each pair reaches the pair sink once, in the batch that
+    first sees it, without re-reading earlier batches; pairs already in product_clicks are left out.
     """
     state, source, versions = _setup(spark, root, state, source, "stream_clicks")
     products, known_pairs = read_table(spark, root, "products"), read_table(spark, root, "product_clicks")
-    base = products.select("product_id", "click_count", F.lit(0).cast("long").alias("new_viewers"))
-    empty_pairs = known_pairs.limit(0)
+    base = products.select("product_id", "click_count")
 
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def count_batch(df: DataFrame, batch_id: int) -> None:
         outcomes = versions.write("outcomes", review_ops.click_outcomes(df, products), batch_id)
-        seen = versions.all("pairs", empty_pairs).filter(F.lit(True))
-        pairs = review_ops.new_viewer_pairs(outcomes, known_pairs.unionByName(seen))
-        pairs = versions.write("pairs", pairs, batch_id)
         prev = versions.previous("counters", batch_id, base)
-        gained = outcomes.filter(F.col("status") == "ok").groupBy("product_id").agg(F.count(F.lit(1)).alias("g"))
-        viewers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("nv"))
-        nxt = prev.join(gained, "product_id", "left").join(viewers, "product_id", "left").select(
-            "product_id", (F.col("click_count") + F.coalesce("g", F.lit(0))).alias("click_count"),
-            (F.col("new_viewers") + F.coalesce("nv", F.lit(0))).alias("new_viewers"))
-        versions.write("counters", nxt, batch_id)
-
-    _run(request_stream(spark, source, ("click",), ("user_id", "product_id"), max_files_per_trigger),
-         state, batch, "stream_clicks")
-    return versions.latest("counters", base)
+        versions.write("counters", review_ops.add_clicks(prev, outcomes), batch_id)
+
+    pair_state = f"{state}/pair_sink"
+
+    def pair_batch(df: DataFrame, batch_id: int) -> None:
+        fresh = df.join(known_pairs.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{pair_state}/pairs/v={batch_id}")
+
+    clicks = request_stream(spark, source, ("click",), ("user_id", "product_id"), max_files_per_trigger)
+    _run(clicks, state, count_batch, "stream_click_counts")
+    valid = clicks.filter(F.col("user_id").isNotNull()).join(products.select("product_id"), "product_id", "left_semi")
+    first_seen = valid.select("user_id", "product_id").dropDuplicates(["user_id", "product_id"])
+    _run(first_seen, pair_state, pair_batch, "stream_click_pairs")
+    viewers = _all_versions(spark, f"{pair_state}/pairs", "user_id long, product_id long").groupBy(
+        "product_id").agg(F.count(F.lit(1)).alias("new_viewers"))
+    return versions.latest("counters", base).join(viewers, "product_id", "left").select(
+        "product_id", "click_count", F.coalesce("new_viewers", F.lit(0)).cast("long").alias("new_viewers"))
+
+
+def _all_versions(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], empty_schema)
+    return spark.read.parquet(path).drop("v")
 
 
 def stream_review_likes(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,

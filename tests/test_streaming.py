@@ -101,3 +101,8 @@ def test_files_arriving_out_of_order_give_the_same_result(spark, parts, tmp_path
     got = streaming.stream_cart_adds(spark, root, state=state, source=str(src))
     want = cart.add_to_cart(spark, root)
     _same(got.select(*want.columns), want)
+
+
+def test_click_stream_on_odd_rows(spark, odd, tmp_path):
+    got = streaming.stream_clicks(spark, odd, state=str(tmp_path / "state"))
+    _same(got, reviews.apply_clicks(spark, odd))
