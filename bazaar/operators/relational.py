@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 # Rows that one salted task of a fan-out join should produce at most.
 FAN_OUT_ROWS_PER_TASK = 5_000_000
+# Rows of one key that a single ranking task may sort; a larger key is split across ranges.
+RANK_ROWS_PER_TASK = 5_000_000
 
 
 def scalar(df: DataFrame, expr: Column, default=None):
@@ -106,6 +108,20 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     return numbered.withColumn(name, (offset_of + position + 1).cast("int")).drop("__rid")
 
 
+def skew_aware_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
+                    rows_per_task: int = RANK_ROWS_PER_TASK) -> DataFrame:
+    """Rank within keys by a plain window, unless one key is too large for one task.
+
+    The largest key's row count (a grouped count, combined map-side) decides: up to
+    ``rows_per_task`` rows the window sorts each key in one task; beyond it
+    :func:`segmented_rank` splits the hot key across ranges.
+    """
+    largest = scalar(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), F.max("n"), 0)
+    if largest <= rows_per_task:
+        return rank_within(df, keys, order, name)
+    return segmented_rank(df, keys, order, name)
+
+
 def segmented_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
                    partitions: int | None = None) -> DataFrame:
     """Number each key's rows 1..n in ``order`` even when one key holds a large share of the rows.

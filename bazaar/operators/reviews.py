@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as bf
 from .catalog import review_stats
-from .relational import assign_ids, first_per_key, rank_within, scalar, segmented_rank
+from .relational import assign_ids, first_per_key, rank_within, scalar, skew_aware_rank
 
 REVIEW_ROW = ["product_id", "rank", "review_id", "user_name", "score", "contents", "created_at"]
 
@@ -38,13 +38,13 @@ def review_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def ranked_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame, by: str) -> DataFrame:
     """All reviews of each product ranked by ``likes`` or ``recent``, newest or most liked first.
 
-    Uses :func:`segmented_rank`, so one product holding most reviews is still ranked in parallel.
+    Uses :func:`skew_aware_rank`, so one product holding most reviews is still ranked in parallel.
     """
     order = {
         "likes": [F.col("like_count").desc(), F.col("review_id")],
         "recent": [F.col("created_at").desc(), F.col("review_id")],
     }[by]
-    ranked = segmented_rank(_known_product_reviews(reviews, products), ["product_id"], order)
+    ranked = skew_aware_rank(_known_product_reviews(reviews, products), ["product_id"], order)
     return _with_author(ranked, users).select(*REVIEW_ROW, bf.likes_label("like_count").alias("likes_label"))
 
 

@@ -51,15 +51,17 @@ def test_segmented_rank_splits_a_hot_key(spark):
     """One key holding most rows is ranked across several ranges and still numbered 1..n."""
     from pyspark.sql import functions as F
 
-    from bazaar.operators.relational import segmented_rank
+    from bazaar.operators.relational import segmented_rank, skew_aware_rank
 
     rows = [(1, i % 97, i) for i in range(3000)] + [(k, i, 10_000 * k + i) for k in range(2, 40) for i in range(20)]
     rows += [(None, 5, 1), (None, 5, 2)]
     df = spark.createDataFrame(rows, "k long, likes long, id long")
     got = segmented_rank(df, ["k"], [F.col("likes").desc(), F.col("id")], partitions=7)
+    auto = skew_aware_rank(df, ["k"], [F.col("likes").desc(), F.col("id")], rows_per_task=100)
     want = {}
     for k in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == k), key=lambda r: (-r[1], r[2]))
         for i, r in enumerate(mine, 1):
             want[r[2], k] = i
     assert {(r.id, r.k): r["rank"] for r in got.collect()} == want
+    assert {(r.id, r.k): r["rank"] for r in auto.collect()} == want
