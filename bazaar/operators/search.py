@@ -35,15 +35,17 @@ def _grams(text: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def product_grams(products: DataFrame) -> DataFrame:
-    """``(gram, product_id)`` for every distinct 1-, 2- and 3-gram of the lower-cased name, plus ''."""
+def product_grams(products: DataFrame, lengths: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
+    """``(gram, product_id)`` for every distinct gram of the lower-cased name of each length in
+    ``lengths`` (0 stands for the empty gram every product carries)."""
     low = F.lower(F.col("product_name"))
-    grams = F.array_distinct(F.concat(*[_grams(low, n) for n in range(1, GRAM + 1)], F.array(F.lit(""))))
+    parts = [_grams(low, n) if n > 0 else F.array(F.lit("")) for n in lengths]
+    grams = F.array_distinct(F.concat(*parts)) if len(parts) > 1 else F.array_distinct(parts[0])
     return products.select("product_id", F.explode(grams).alias("gram"))
 
 
-def term_keys(terms: DataFrame, grams: DataFrame) -> DataFrame:
-    """For each distinct term, the gram of its longest literal part that fewest products hold."""
+def _term_grams(terms: DataFrame) -> DataFrame:
+    """``(term, gram)`` for each n-gram (n = min(3, length)) of each term's longest literal part."""
     low = F.lower(F.col("term"))
     segments = F.split(low, "[%_]")
     longest = F.aggregate(segments, F.lit(""), lambda acc, s: F.when(F.length(s) > F.length(acc), s).otherwise(acc))
@@ -52,16 +54,28 @@ def term_keys(terms: DataFrame, grams: DataFrame) -> DataFrame:
     own = F.when(n == 0, F.array(F.lit(""))).otherwise(
         F.transform(F.sequence(F.lit(1), F.length("_seg") - n + 1), lambda i: F.substr(F.col("_seg"), i, n))
     )
-    tg = t.select("term", F.explode(F.array_distinct(own)).alias("gram"))
+    return t.select("term", F.explode(F.array_distinct(own)).alias("gram"))
+
+
+def term_keys(term_grams: DataFrame, grams: DataFrame) -> DataFrame:
+    """For each term, the gram of its longest literal part that fewest products hold."""
     freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    scored = tg.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    scored = term_grams.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
     return scored.groupBy("term").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"))
 
 
 def term_matches(terms: DataFrame, products: DataFrame) -> DataFrame:
-    """``(term, product_id)`` for every distinct ``term`` and every product whose name contains it."""
-    grams = product_grams(products)
-    keys = term_keys(terms, grams)
+    """``(term, product_id)`` for every distinct ``term`` and every product whose name contains it.
+
+    Product grams are generated only for the gram lengths some term needs (at most four distinct
+    values, collected), usually just the 3-grams.
+    """
+    term_grams = _term_grams(terms)
+    lengths = tuple(sorted(r["n"] for r in term_grams.select(F.length("gram").alias("n")).distinct().collect()))
+    if not lengths:
+        return terms.sparkSession.createDataFrame([], "term string, product_id long")
+    grams = product_grams(products, lengths)
+    keys = term_keys(term_grams, grams)
     candidates = keys.join(grams, "gram").select("term", "product_id")
     names = products.select("product_id", "product_name")
     return candidates.join(names, "product_id").filter(
