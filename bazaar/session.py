@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (partition coalescing and skew-join splitting),
-# a fixed session time zone, and no web UI.
+# a fixed session time zone, no web UI, and RocksDB for streaming state (the seq
+# de-duplication state grows with the log and must not live on the JVM heap).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
