@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Row count up to which the small side of a fan-out join is broadcast; beyond it the join is salted.
 BROADCAST_ROW_LIMIT = 500_000
+# Key values beyond which a join key is not low-cardinality and a plain shuffle join spreads it.
+FAN_OUT_MAX_KEYS = 10_000
 # Rows that one salted task of a fan-out join should produce at most.
 FAN_OUT_ROWS_PER_TASK = 5_000_000
 # Rows of one key that a single ranking task may sort; a larger key is split across ranges.
@@ -183,13 +185,17 @@ def fan_out_join(big: DataFrame, small: DataFrame, key: str, broadcast_limit: in
     """Equi-join on a low-cardinality ``key`` whose output is the product of the two sides.
 
     A hash or sort-merge join would put each key value, and its whole share of the output, into
-    one task.  When ``small`` has at most ``broadcast_limit`` rows (counted here) it is broadcast
+    one task.  (A key with more than ``FAN_OUT_MAX_KEYS`` values is spread well by a plain join,
+    which is used then; the per-key counts collected here are bounded by that number.)  When ``small`` has at most ``broadcast_limit`` rows (counted here) it is broadcast
     and the join runs in parallel over ``big``'s partitions.  Beyond that the join is salted: the
     output size is computed from per-key row counts, ``s`` salts give each task about
     ``rows_per_task`` output rows, the side with fewer rows is copied once per salt and the other
     side's rows are spread over the salts.
     """
-    small_counts = {r[key]: r["n"] for r in small.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_key = small.groupBy(key).agg(F.count(F.lit(1)).alias("n")).limit(FAN_OUT_MAX_KEYS + 1).collect()
+    if len(per_key) > FAN_OUT_MAX_KEYS:
+        return big.join(small, key)
+    small_counts = {r[key]: r["n"] for r in per_key}
     small_rows = sum(small_counts.values())
     if small_rows <= broadcast_limit:
         return big.join(F.broadcast(small), key)
