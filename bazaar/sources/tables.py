@@ -8,7 +8,6 @@ every table of it is complete.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -71,6 +70,23 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     return path
 
 
-def is_published(run_dir: str) -> bool:
-    """True once ``publish`` finished writing every table of ``run_dir`` (local paths)."""
-    return os.path.exists(os.path.join(run_dir, PUBLISHED_MARKER))
+def _fs_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system the session can reach."""
+    return _fs_status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _fs_status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def is_published(spark: SparkSession, run_dir: str) -> bool:
+    """True once a run finished writing every table of ``run_dir`` and its marker."""
+    return path_exists(spark, f"{run_dir.rstrip('/')}/{PUBLISHED_MARKER}")

@@ -11,14 +11,11 @@ from ..operators import cart as cart_ops
 from ..operators import reviews as review_ops
 from ..operators import search as search_ops
 from ..schemas import KNOWN_KINDS, REQUESTS
-from ..sources import new_run_dir, read_table, table_path
+from ..sources import is_directory, new_run_dir, read_table, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return is_directory(spark, path)
 
 
 def request_stream(spark: SparkSession, source: str, kinds: tuple[str, ...], columns: tuple[str, ...],

@@ -27,9 +27,9 @@ def test_publish_marker_written_last(spark, scratch_dir):
 
     run = Run(spark, "unit", run_dir=f"{scratch_dir}/run")
     run.save("a", spark.range(3))
-    assert not is_published(run.dir)
+    assert not is_published(spark, run.dir)
     run.commit()
-    assert is_published(run.dir)
+    assert is_published(spark, run.dir)
 
 
 def test_json_log_round_trip(spark, sf0001, scratch_dir):
