@@ -15,7 +15,8 @@ from .jobs import (
     stream_commands,
     stream_review_likes,
     stream_searches,
+    stream_wish_toggles,
 )
 
 __all__ = ["request_stream", "stream_cart_adds", "stream_clicks", "stream_commands", "stream_review_likes",
-           "stream_searches"]
+           "stream_searches", "stream_wish_toggles"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import cart as cart_ops
 from ..operators import reviews as review_ops
 from ..operators import search as search_ops
+from ..operators import wishes as wish_ops
 from ..schemas import KNOWN_KINDS, REQUESTS
 from ..sources import is_directory, new_run_dir, read_table, table_path
 
@@ -224,6 +225,30 @@ def stream_cart_adds(spark: SparkSession, root: str, state: str | None = None, s
     return versions.newest_per_seq("outcomes", empty)
 
 
+def stream_wish_toggles(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Wishes and the shop-wide wish flags kept current from wish toggles; returns every
+    toggle's outcome.  Toggles depend on order, so batches go through :func:`apply_in_order`."""
+    state, source, versions = _setup(spark, root, state, source, "stream_wish_toggles")
+    wishes, products = read_table(spark, root, "wishes"), read_table(spark, root, "products")
+
+    def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
+        fold = save("fold", wish_ops.toggle_fold(cmds, tables["wishes"], tables["products"]))
+        save("outcomes", fold.filter(~F.col("is_final")).drop("is_final"))
+        next_wishes, next_products = wish_ops.apply_toggles(tables["wishes"], tables["products"], fold)
+        return {"wishes": next_wishes, "products": next_products}
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        apply_in_order(versions, df.drop("kind"), batch_id, {"wishes": wishes, "products": products}, apply)
+
+    line = ("user_id", "product_id", "color_id", "size_id", "wished")
+    _run(request_stream(spark, source, ("wish_toggle",), line, max_files_per_trigger), state, batch,
+         "stream_wish_toggles")
+    empty = spark.createDataFrame([], "seq long, status string, user_id long, product_id long, color_id long,"
+                                      " size_id long, wished boolean")
+    return versions.newest_per_seq("outcomes", empty)
+
+
 def stream_commands(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Every state table kept current from the whole log: each micro-batch goes through the

@@ -106,3 +106,14 @@ def test_files_arriving_out_of_order_give_the_same_result(spark, parts, tmp_path
 def test_click_stream_on_odd_rows(spark, odd, tmp_path):
     got = streaming.stream_clicks(spark, odd, state=str(tmp_path / "state"))
     _same(got, reviews.apply_clicks(spark, odd))
+
+
+def test_wish_toggle_stream_equals_batch_across_restart(spark, parts, tmp_path):
+    from bazaar.plans import wishes
+
+    root, paths = parts
+    state = str(tmp_path / "state")
+    streaming.stream_wish_toggles(spark, root, state=state, source=_source_with(tmp_path, paths[:1]))
+    got = streaming.stream_wish_toggles(spark, root, state=state, source=_source_with(tmp_path, paths),
+                                        max_files_per_trigger=1)
+    _same(got, wishes.toggle_wishes(spark, root))
