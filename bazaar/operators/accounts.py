@@ -64,6 +64,19 @@ def login_outcomes(attempts: DataFrame, users: DataFrame) -> DataFrame:
     return j.select("seq", status.alias("status"), F.when(status == "ok", F.col("_uid")).alias("user_id"))
 
 
+def login_audit_summary(attempts: DataFrame, users: DataFrame) -> DataFrame:
+    """Per account: successful logins, wrong passwords and the last attempt, for every account
+    that an attempt's e-mail names unambiguously (combined map-side per account)."""
+    accounts = users.groupBy(bf.email_key("email").alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("user_id").alias("user_id"), F.min("password_hash").alias("_hash"))
+    named = attempts.filter(~bf.empty("email") & ~bf.empty("password")).withColumn("_key", bf.email_key("email"))
+    j = named.join(accounts.filter(F.col("_n") == 1), "_key")
+    ok = bf.password_digest("password") == F.col("_hash")
+    return j.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("ok_logins"),
+        F.count_if(~ok).alias("wrong_passwords"), F.max("ts").alias("last_attempt_at"))
+
+
 # ---- profiles ------------------------------------------------------------------------------
 
 def user_profiles(users: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def audit_logins(spark: SparkSession, root: str) -> DataFrame:
     return ops.login_outcomes(attempts, read_table(spark, root, "shop_users"))
 
 
+def login_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: attempts, successes, wrong passwords and last attempt over the log's logins."""
+    attempts = commands(read_requests(spark, root), "login", "email", "password")
+    return ops.login_audit_summary(attempts, read_table(spark, root, "shop_users"))
+
+
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.user_profiles(*_t(spark, root, "shop_users", "addresses"))
 

@@ -101,3 +101,15 @@ def test_one_default_per_user_after_choices(spark, sf001):
     per_user = changed.filter("is_default <> old").select("user_id").distinct()
     counts = nxt.join(per_user, "user_id").groupBy("user_id").agg(F.count_if("is_default")).collect()
     assert counts and all(c[1] <= 1 for c in counts)
+
+
+def test_login_summary_counts_outcomes_per_account(spark, sf001):
+    from pyspark.sql import functions as F
+
+    summary = {r.user_id: r for r in a.login_audit_summary(spark, sf001).collect()}
+    audit = a.audit_logins(spark, sf001)
+    oks = {r.user_id: r.n for r in audit.filter("status = 'ok'").groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    assert {u: r.ok_logins for u, r in summary.items() if r.ok_logins} == oks
+    wrong = audit.filter("status = 'wrong_password'").count()
+    assert sum(r.wrong_passwords for r in summary.values()) == wrong
+    assert all(r.attempts == r.ok_logins + r.wrong_passwords for r in summary.values())
