@@ -113,3 +113,29 @@ def test_login_summary_counts_outcomes_per_account(spark, sf001):
     wrong = audit.filter("status = 'wrong_password'").count()
     assert sum(r.wrong_passwords for r in summary.values()) == wrong
     assert all(r.attempts == r.ok_logins + r.wrong_passwords for r in summary.values())
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_audit_logins_equals_python_check(spark, root_name, sf001, odd):
+    root = sf001 if root_name == "sf0.01" else odd
+    con = duck(root)
+    accounts = {}
+    for uid, email, digest in con.execute("select user_id, email, password_hash from shop_users").fetchall():
+        accounts.setdefault(email.lower().rstrip(" "), []).append((uid, digest))
+    want = {}
+    for seq, email, pw in con.execute(
+            "select distinct on (seq) seq, email, password from requests where kind = 'login'").fetchall():
+        if not email:
+            want[seq] = ("missing_email", None)
+        elif not pw:
+            want[seq] = ("missing_password", None)
+        elif email.lower().rstrip(" ") not in accounts:
+            want[seq] = ("unknown_email", None)
+        elif len(accounts[email.lower().rstrip(" ")]) > 1:
+            want[seq] = ("ambiguous_email", None)
+        else:
+            uid, digest = accounts[email.lower().rstrip(" ")][0]
+            ok = hashlib.sha512(pw.encode("utf-8")).hexdigest() == digest
+            want[seq] = ("ok", uid) if ok else ("wrong_password", None)
+    got = {r.seq: (r.status, r.user_id) for r in a.audit_logins(spark, root).collect()}
+    assert got == want
