@@ -33,21 +33,27 @@ def copy_report(requests: DataFrame) -> DataFrame:
     )
 
 
-def key_audit(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: rows, distinct keys (NULL parts equal), keys held by several rows, exact repeats."""
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    key_stats = groups.agg(
+def row_groups(df: DataFrame) -> DataFrame:
+    """Distinct rows with their multiplicity ``__n`` (one scan, combined map-side)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def key_audit(name: str, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row from :func:`row_groups`: rows, distinct keys (NULL parts equal), keys held by
+    several rows, and exact repeats (rows minus distinct rows)."""
+    by_key = groups.groupBy(*keys).agg(F.sum("__n").alias("n"), F.count(F.lit(1)).alias("v"))
+    return by_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("n") > 1).cast("long").alias("repeated_keys"),
-    ).withColumn("table_name", F.lit(name))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct")).withColumn("table_name", F.lit(name))
-    return key_stats.join(distinct_rows, "table_name").select(
-        "table_name", "rows", "distinct_keys", "repeated_keys",
-        (F.col("rows") - F.col("_distinct")).cast("long").alias("exact_repeats"))
+        (F.coalesce(F.sum("n"), F.lit(0)) - F.coalesce(F.sum("v"), F.lit(0))).cast("long").alias("exact_repeats"),
+    ).select(F.lit(name).alias("table_name"), "rows", "distinct_keys", "repeated_keys", "exact_repeats")
 
 
-def repeated_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key another row also holds (NULL parts equal)."""
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*keys)
-    return null_safe_join(df, hot, keys, "left_semi")
+def repeated_key_rows(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row (copies included) whose key another row also holds (NULL parts equal)."""
+    hot = groups.groupBy(*keys).agg(F.sum("__n").alias("n")).filter(F.col("n") > 1).select(*keys)
+    rows = null_safe_join(groups, hot, keys, "left_semi")
+    cols = [c for c in groups.columns if c != "__n"]
+    return rows.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("__n").cast("int"))).alias("__copy")).drop(
+        "__copy")

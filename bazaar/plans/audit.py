@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as ops
@@ -25,16 +26,21 @@ def ingest_requests(spark: SparkSession, root: str, run: Run | None = None) -> D
 
 def state_key_audit(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
     """Rows, distinct keys, repeated keys and exact repeats of every state table; the rows of
-    repeated keys go to a quarantine folder per table."""
+    repeated keys go to a quarantine folder per table.  Each table is scanned once: its distinct
+    rows with multiplicities are kept (memory, spilling to disk) for both outputs."""
     run = run or Run(spark, "state_key_audit")
     out = None
+    cached = []
     for name, keys in STATE_KEYS.items():
-        df = read_table(spark, root, name)
-        run.save(f"quarantine/{name}", ops.repeated_key_rows(df, keys))
-        part = ops.key_audit(name, df, keys)
+        groups = ops.row_groups(read_table(spark, root, name)).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(groups)
+        run.save(f"quarantine/{name}", ops.repeated_key_rows(groups, keys))
+        part = ops.key_audit(name, groups, keys)
         out = part if out is None else out.unionByName(part)
     saved = run.save("key_audit", out)
     run.commit()
+    for groups in cached:
+        groups.unpersist()
     return saved
 
 
