@@ -113,18 +113,21 @@ def term_key(term: str | Column) -> Column:
     return F.rtrim(F.lower(bf.col(term)))
 
 
-def search_outcomes(searches: DataFrame, search_terms: DataFrame, products: DataFrame) -> DataFrame:
+def search_outcomes(searches: DataFrame, search_terms: DataFrame, products: DataFrame,
+                    matches: DataFrame | None = None) -> DataFrame:
     """Status of every search as if applied one by one in ``seq`` order.
 
     A term equal to a stored one is counted.  Otherwise the first search of that term whose text
     finds a product adds it, earlier ones found nothing and later ones are counted; so the whole
-    log needs one grouped minimum per new term instead of a sequential pass.
+    log needs one grouped minimum per new term instead of a sequential pass.  ``matches`` may
+    hand in :func:`term_matches` already computed for (at least) the searches' terms.
     """
     stored = search_terms.groupBy(term_key("term").alias("key")).agg(F.min("term").alias("stored_term"))
     s = searches.withColumn("key", term_key("term")).join(stored, "key", "left")
     valid = F.col("user_id").isNotNull() & ~bf.empty("term")
     new = s.filter(valid & F.col("stored_term").isNull())
-    found = term_matches(new.select("term"), products).select("term").distinct()
+    found = (matches if matches is not None else term_matches(new.select("term"), products)).select(
+        "term").distinct()
     first_added = new.join(found, "term", "left_semi").groupBy("key").agg(F.min("seq").alias("added_seq"))
     s = s.join(first_added, "key", "left")
     status = (
@@ -154,10 +157,10 @@ def apply_searches(search_terms: DataFrame, outcomes: DataFrame) -> DataFrame:
     return old.unionByName(added)
 
 
-def search_request_hits(outcomes: DataFrame, products: DataFrame) -> DataFrame:
+def search_request_hits(outcomes: DataFrame, products: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Products each accepted search showed, in display order (stored review count, then id)."""
     accepted = outcomes.filter(F.col("status").isin("counted", "added")).select("seq", "user_id", "term")
-    hits = term_matches(accepted.select("term"), products)
+    hits = matches if matches is not None else term_matches(accepted.select("term"), products)
     shown = accepted.join(hits, "term").join(products.select("product_id", "review_count"), "product_id")
     ranked = rank_within(shown, ["seq"], [F.col("review_count").desc(), F.col("product_id")])
     return ranked.select("seq", "user_id", "term", "rank", "product_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import search as ops
@@ -43,9 +44,14 @@ def record_searches(spark: SparkSession, root: str, run: Run | None = None) -> D
 
 
 def search_request_hits(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
+    """Statuses and shown products of every search, matching each distinct typed term once."""
     run = run or Run(spark, "search_request_hits")
-    _, products, outcomes = _search_outcomes(spark, root, run)
-    return ops.search_request_hits(outcomes, products)
+    terms, products = read_table(spark, root, "search_terms"), read_table(spark, root, "products")
+    searches = commands(read_requests(spark, root), "search", "user_id", "term")
+    typed = searches.filter(F.col("user_id").isNotNull() & (F.col("term") != "")).select("term")
+    matches = run.save("term_matches", ops.term_matches(typed, products))
+    outcomes = run.save("search_outcomes", ops.search_outcomes(searches, terms, products, matches))
+    return ops.search_request_hits(outcomes, products, matches)
 
 
 # Reference SQL (DuckDB).  DuckDB's LIKE has no escape character, so a backslash is literal.
