@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import functions as bf
-from .relational import global_rank, rank_within, skew_aware_rank, top_k
+from .relational import global_rank, rank_within, top_k
 
 GRAM = 3
 
@@ -86,8 +86,9 @@ def term_matches(terms: DataFrame, products: DataFrame) -> DataFrame:
 def search_products(search_terms: DataFrame, cards: DataFrame, products: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """For each stored term, its matching products ranked by stored review count, as cards."""
     hits = term_matches(search_terms.select("term"), products)
-    ranked = skew_aware_rank(hits.join(cards, "product_id"), ["term"],
-                             [F.col("review_count").desc(), F.col("product_id")])
+    # a term's rows are bounded by the catalogue size, so a window per term suffices
+    ranked = rank_within(hits.join(cards, "product_id"), ["term"],
+                         [F.col("review_count").desc(), F.col("product_id")])
     arrival = bf.arrival_date(as_of)
     return ranked.select(
         "term", "rank", "product_id", "product_name", "image_url", "price", "avg_score", "review_count",

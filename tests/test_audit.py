@@ -43,12 +43,11 @@ def test_product_pages_nest_lists_and_preview(spark, sf0001):
 
 
 def test_repeated_key_rows_keep_copies(spark):
-    from bazaar.operators.audit import key_audit, repeated_key_rows, row_groups
+    from bazaar.operators.audit import key_audit, repeated_key_rows
 
     df = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (1, None, "b"), (2, 5, "c"), (None, None, "d"),
                                 (None, None, "d")], "k long, j long, v string")
-    groups = row_groups(df)
-    q = Counter(tuple(r) for r in repeated_key_rows(groups, ["k", "j"]).collect())
+    q = Counter(tuple(r) for r in repeated_key_rows(df, ["k", "j"]).collect())
     assert q == Counter([(1, None, "a"), (1, None, "a"), (1, None, "b"), (None, None, "d"), (None, None, "d")])
-    stats = key_audit("t", groups, ["k", "j"]).first()
+    stats = key_audit("t", df, ["k", "j"]).first()
     assert (stats.rows, stats.distinct_keys, stats.repeated_keys, stats.exact_repeats) == (6, 3, 2, 2)
