@@ -9,6 +9,7 @@ published (its marker written) only after all tables and outcomes are complete.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -130,11 +131,13 @@ def apply_log(spark: SparkSession, tables: dict[str, DataFrame], log: DataFrame,
     return t, outcomes
 
 
-def advance_shop_state(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
+def advance_shop_state(spark: SparkSession, root: str, run: Run | None = None,
+                       expire_as_of: _dt.datetime | None = None) -> DataFrame:
     """Apply the whole log to all snapshots; publish next snapshots and outcomes together.
 
     The de-duplicated log is saved partitioned by kind, so each step's command table is a
-    partition-pruned scan.
+    partition-pruned scan.  With ``expire_as_of`` the scheduled expiry job runs last, on the
+    order lines the log left, and its archive rows are published with the rest.
     """
     run = run or Run(spark, "advance_shop_state")
     known, other = split_requests(read_requests(spark, root))
@@ -142,6 +145,11 @@ def advance_shop_state(spark: SparkSession, root: str, run: Run | None = None) -
     log = run.save("commands", known, partition_by=("kind",))
     tables = {n: read_table(spark, root, n) for n in STATE_TABLES}
     nxt, outcomes = apply_log(spark, tables, log, save=lambda n, d: run.save(f"steps/{n}", d))
+    if expire_as_of is not None:
+        lines = run.save("steps/order_lines_before_expiry", nxt["order_lines"])
+        expired = run.save("expired", order_ops.expiring_lines(lines, nxt["cancelled_orders"], expire_as_of))
+        nxt["cancelled_orders"] = nxt["cancelled_orders"].unionByName(expired)
+        nxt["order_lines"] = order_ops.apply_expiry(lines, expired)
     saved = run.save("outcomes", outcomes)
     for n, d in nxt.items():
         run.save(f"next/{n}", d)

@@ -113,3 +113,16 @@ def test_run_dates_ignore_the_session_time_zone(spark, sf0001):
         assert got == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_daily_batch_with_expiry_archives_every_unpaid_line(spark, sf0001, scratch_dir):
+    from bazaar.plans.daily import advance_shop_state
+    from bazaar.plans.run import Run
+
+    run = Run(spark, "daily", run_dir=f"{scratch_dir}/daily")
+    advance_shop_state(spark, sf0001, run=run, expire_as_of=dt.datetime(2026, 12, 1))
+    lines = spark.read.parquet(f"{run.dir}/next/order_lines.parquet")
+    archive = spark.read.parquet(f"{run.dir}/next/cancelled_orders.parquet")
+    unpaid = lines.filter("not is_paid")
+    assert unpaid.filter("not is_deleted").count() == 0
+    assert unpaid.join(archive.select("order_id").distinct(), "order_id", "left_anti").count() == 0
