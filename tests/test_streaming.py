@@ -117,3 +117,17 @@ def test_wish_toggle_stream_equals_batch_across_restart(spark, parts, tmp_path):
     got = streaming.stream_wish_toggles(spark, root, state=state, source=_source_with(tmp_path, paths),
                                         max_files_per_trigger=1)
     _same(got, wishes.toggle_wishes(spark, root))
+
+
+@pytest.mark.parametrize("stream,batch", [
+    (streaming.stream_searches, search.record_searches),
+    (streaming.stream_review_likes, reviews.like_reviews),
+])
+def test_streams_on_odd_rows(spark, odd, tmp_path, stream, batch):
+    _same(stream(spark, odd, state=str(tmp_path / "state")), batch(spark, odd))
+
+
+def test_cart_stream_on_odd_rows(spark, odd, tmp_path):
+    got = streaming.stream_cart_adds(spark, odd, state=str(tmp_path / "state"))
+    want = cart.add_to_cart(spark, odd)
+    _same(got.select(*want.columns), want)
