@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from bazaar.plans import search as s
 from oracle import assert_same
@@ -40,3 +42,25 @@ def test_matching_equals_pairwise_like(spark):
 
     want = {(x, i) for x in terms for i, n in enumerate(names) if like(n, x)}
     assert got == want
+
+
+ALPHABET = "abAB%_\\ 상품"
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(ALPHABET, min_size=0, max_size=6), min_size=1, max_size=6),
+       st.lists(st.text(ALPHABET, min_size=1, max_size=5), min_size=1, max_size=5))
+def test_matching_equals_brute_force_on_random_text(spark, names, terms):
+    import re
+
+    from bazaar.operators.search import term_matches
+
+    products = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "product_id long, product_name string")
+    t = spark.createDataFrame([(x,) for x in terms], "term string")
+    got = {(r.term, r.product_id) for r in term_matches(t, products).collect()}
+
+    def like(name, term):
+        rx = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in term.lower())
+        return re.search(rx, name.lower(), re.S) is not None
+
+    assert got == {(x, i) for x in set(terms) for i, n in enumerate(names) if like(n, x)}
