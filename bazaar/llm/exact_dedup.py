@@ -34,7 +34,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), F.unhex(text_digest(F.col(text_col))).alias("digest")),
                   "digests")
-    frequent = rows.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
+    # It compares strings by value but binary values by identity, hence the hex form.
+    summary = rows.select(F.hex("digest").alias("hex")).freqItems(["hex"], support)
+    frequent = summary.select(F.explode("hex_freqItems").alias("hex")).distinct().select(F.unhex("hex").alias("digest"))
     # The summary may name rare digests too; the exact count settles which of them are frequent.
     winners = stored(
         rows.join(F.broadcast(frequent), "digest").groupBy("digest").agg(

@@ -67,8 +67,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    least_words: int = LEAST_WORDS) -> DataFrame:
     """Spans of text that occur more than once: ``doc_id, start, end, n_words, first_doc_id, removed``.
 
-    ``first_doc_id`` is the smallest id that holds some of the span's text.  A span is ``removed``
-    unless all of its text occurs there for the first time, by id and place.  Offsets are in code
+    ``first_doc_id`` is the smallest id that holds the span's longest chunk.  A span is ``removed`` if
+    most of its text has occurred before, by id and place.  Offsets are in code
     points, end exclusive.  Texts that are null, empty or nowhere repeated give no rows, nor do rows
     with a null id; repeated rows count as one document.
     """
@@ -83,9 +83,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     runs = found.withColumn("run", F.col("place") - number).groupBy("doc_id", "run", "place").agg(
         *[F.max(c).alias(c) for c in ("start", "end", "words", "later")], F.min("first_doc_id").alias("first_doc_id"))
+    length = F.col("end") - F.col("start")
     return runs.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.min("first_doc_id").alias("first_doc_id"), F.max("later").alias("removed")).filter(
+        F.max_by("first_doc_id", F.struct(length, "place")).alias("first_doc_id"),
+        (F.sum(F.when(F.col("later"), length).otherwise(0)) * 2 > F.sum(length)).alias("removed")).filter(
         F.col("n_words") >= least_words).drop("run")
 
 
