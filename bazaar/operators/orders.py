@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from .. import functions as bf
 from .cart import BUYER, number_lines, numbered_moves
-from .lines import LINE_KEY, buyer, resolve_options, shipping_columns, with_line_details
+from .lines import LINE_KEY, default_addresses, resolve_options, shipping_columns, with_line_details
 from .relational import assign_ids, null_safe_join, scalar
 
+
 def order_history(order_lines: DataFrame, products: DataFrame, active_only: bool = False) -> DataFrame:
     """Distinct purchased lines with names, arrival two days after the order, and per-line shipping.
 
@@ -92,6 +93,23 @@ def apply_expiry(order_lines: DataFrame, expired: DataFrame) -> DataFrame:
         "is_deleted", F.col("is_deleted") | F.coalesce("_hit", F.lit(False))).select(*order_lines.columns)
 
 
+def daily_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order day and category: what was sold, awaits payment and was cancelled.
+
+    Lines of products without a category, or unknown ones, count under a NULL category.
+    """
+    lines = order_lines.join(products.select("product_id", "category"), "product_id", "left")
+    sold, open_ = F.col("is_paid") & ~F.col("is_deleted"), ~F.col("is_paid") & ~F.col("is_deleted")
+
+    def total(rows, column):
+        return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0)).cast("long")
+
+    return lines.groupBy(F.to_date("created_at").alias("day"), "category").agg(
+        F.count(F.when(sold, 1)).alias("sold_lines"), total(sold, "quantity").alias("sold_units"),
+        total(sold, "amount").alias("sales"), F.countDistinct(F.when(sold, F.col("user_id"))).alias("buyers"),
+        total(open_, "amount").alias("awaiting"), total(F.col("is_deleted"), "amount").alias("cancelled"))
+
+
 # ---- buy now -----------------------------------------------------------------------------
 
 def buy_now_preview(payments: DataFrame, users: DataFrame, addresses: DataFrame, products: DataFrame,
@@ -107,8 +125,9 @@ def buy_now_preview(payments: DataFrame, users: DataFrame, addresses: DataFrame,
     arrival = bf.arrival_date(as_of)
     label = F.when(F.col("option_level").isin(2, 3), bf.arrival_label(arrival, bf.TOMORROW)).otherwise(
         bf.arrival_label(arrival, bf.DAY_AFTER_TOMORROW))
-    b = buyer(users, addresses).select(*BUYER)
-    j = d.join(b, "user_id", "left")
+    # A user may have a default address without an account row, so each is joined on its own.
+    accounts = users.select("user_id", "user_name", "email", "phone")
+    j = d.join(accounts, "user_id", "left").join(default_addresses(addresses), "user_id", "left")
     return j.select(*BUYER, "payment_id", "product_id", "product_name", "color", "size", "quantity",
                     label.alias("arrival_label"), "total", *shipping_columns(F.col("total"), F.lit(True)))
 
@@ -179,13 +198,16 @@ def buy_now_flow(cmds: DataFrame, payments: DataFrame, products: DataFrame) -> D
     ev = events.join(initial, "user_id", "left").withColumn("_init", F.coalesce("_init", F.lit(0)))
     is_stage = (F.col("kind") == "buy_now") & (F.col("status") == "ok")
     is_release = (F.col("kind") != "buy_now") & F.col("user_id").isNotNull()
-    w = Window.partitionBy("user_id").orderBy("seq")
+    # Commands without a user belong together in no way, so each has a window of its own.
+    ev = ev.withColumn("_lane", F.when(F.col("user_id").isNull(), F.col("seq")))
+    w = Window.partitionBy("user_id", "_lane").orderBy("seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Read from the end, the next release is the last one seen: a running frame, linear in the rows.
+    later = Window.partitionBy("user_id", "_lane").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("_staged", F.sum(is_stage.cast("long")).over(upto))
     ev = ev.withColumn("_prev", F.last(F.when(is_release, F.col("_staged")), ignorenulls=True).over(before))
-    ev = ev.withColumn("_taken_by", F.first(F.when(is_release, F.struct("seq", "kind", "ts")), ignorenulls=True).over(after))
+    ev = ev.withColumn("_taken_by", F.last(F.when(is_release, F.struct("seq", "kind", "ts")), ignorenulls=True).over(later))
     held = F.when(F.col("_prev").isNull(), F.col("_init") + F.col("_staged")).otherwise(F.col("_staged") - F.col("_prev"))
     status = (
         F.when(F.col("kind") == "buy_now", F.col("status"))
@@ -194,7 +216,7 @@ def buy_now_flow(cmds: DataFrame, payments: DataFrame, products: DataFrame) -> D
     )
     lines = F.when(F.col("kind") == "buy_now", F.when(F.col("status") == "ok", 1).otherwise(0)).when(
         F.col("user_id").isNull(), 0).otherwise(held)
-    first_release = F.min(F.when(is_release, F.struct("seq", "kind", "ts"))).over(Window.partitionBy("user_id"))
+    first_release = F.min(F.when(is_release, F.struct("seq", "kind", "ts"))).over(Window.partitionBy("user_id", "_lane"))
     return ev.select(
         "seq", "ts", "kind", "user_id", status.alias("status"), lines.cast("long").alias("lines"),
         "product_id", "color_id", "size_id", "quantity", "amount", "payment_id",

@@ -12,14 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row count up to which the small side of a fan-out join is broadcast; beyond it the join is salted.
-BROADCAST_ROW_LIMIT = 500_000
-# Key values beyond which a join key is not low-cardinality and a plain shuffle join spreads it.
-FAN_OUT_MAX_KEYS = 10_000
-# Rows that one salted task of a fan-out join should produce at most.
-FAN_OUT_ROWS_PER_TASK = 5_000_000
-# Rows of one key that a single ranking task may sort; a larger key is split across ranges.
-RANK_ROWS_PER_TASK = 5_000_000
+# Rows that one task of a fan-out join should produce at most.
+FAN_OUT_ROWS_PER_TASK = 500_000
 
 
 def scalar(df: DataFrame, expr: Column, default=None):
@@ -104,24 +98,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
         offsets.append(running)
         running += counts.get(p, 0)
     if not offsets:
-        return numbered.drop("__rid").withColumn(name, F.lit(None).cast("int"))
+        return numbered.drop("__rid").withColumn(name, F.lit(None).cast("long"))
     offset_of = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int"))
     position = F.col("__rid").bitwiseAND(F.lit((1 << 33) - 1))
-    return numbered.withColumn(name, (offset_of + position + 1).cast("int")).drop("__rid")
-
-
-def skew_aware_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
-                    rows_per_task: int = RANK_ROWS_PER_TASK) -> DataFrame:
-    """Rank within keys by a plain window, unless one key is too large for one task.
-
-    The largest key's row count (a grouped count, combined map-side) decides: up to
-    ``rows_per_task`` rows the window sorts each key in one task; beyond it
-    :func:`segmented_rank` splits the hot key across ranges.
-    """
-    largest = scalar(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), F.max("n"), 0)
-    if largest <= rows_per_task:
-        return rank_within(df, keys, order, name)
-    return segmented_rank(df, keys, order, name)
+    return numbered.withColumn(name, (offset_of + position + 1).cast("long")).drop("__rid")
 
 
 def segmented_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank",
@@ -180,33 +160,17 @@ def assign_ids(df: DataFrame, ok: Column, base: int, name: str, order: str = "se
     return with_id.unionByName(rest).drop("__ok")
 
 
-def fan_out_join(big: DataFrame, small: DataFrame, key: str, broadcast_limit: int = BROADCAST_ROW_LIMIT,
+def fan_out_join(big: DataFrame, small: DataFrame, key: str,
                  rows_per_task: int = FAN_OUT_ROWS_PER_TASK) -> DataFrame:
     """Equi-join on a low-cardinality ``key`` whose output is the product of the two sides.
 
-    A hash or sort-merge join would put each key value, and its whole share of the output, into
-    one task.  (A key with more than ``FAN_OUT_MAX_KEYS`` values is spread well by a plain join,
-    which is used then; the per-key counts collected here are bounded by that number.)  When ``small`` has at most ``broadcast_limit`` rows (counted here) it is broadcast
-    and the join runs in parallel over ``big``'s partitions.  Beyond that the join is salted: the
-    output size is computed from per-key row counts, ``s`` salts give each task about
-    ``rows_per_task`` output rows, the side with fewer rows is copied once per salt and the other
-    side's rows are spread over the salts.
+    A plain join would put each key value, and its whole share of the output, into one task.  Here
+    each key present on both sides gets as many salts as its output needs: ``small``'s rows are
+    copied once per salt, and ``big``'s rows are spread over the salts.
     """
-    per_key = small.groupBy(key).agg(F.count(F.lit(1)).alias("n")).limit(FAN_OUT_MAX_KEYS + 1).collect()
-    if len(per_key) > FAN_OUT_MAX_KEYS:
-        return big.join(small, key)
-    small_counts = {r[key]: r["n"] for r in per_key}
-    small_rows = sum(small_counts.values())
-    if small_rows <= broadcast_limit:
-        return big.join(F.broadcast(small), key)
-    big_counts = {r[key]: r["n"] for r in big.groupBy(key).agg(F.count(F.lit(1)).alias("n")).collect()}
-    output = sum(n * small_counts.get(k, 0) for k, n in big_counts.items())
-    salts = int(max(1, min(4096, -(-output // rows_per_task))))
-    copy_big = sum(big_counts.values()) < small_rows
-
-    def salted(df: DataFrame, copy: bool) -> DataFrame:
-        if copy:
-            return df.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        return df.withColumn("__salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
-
-    return salted(big, copy_big).join(salted(small, not copy_big), [key, "__salt"]).drop("__salt")
+    sizes = big.groupBy(key).agg(F.count(F.lit(1)).alias("__b")).join(
+        small.groupBy(key).agg(F.count(F.lit(1)).alias("__s")), key)
+    salts = sizes.select(key, F.ceil(F.col("__b") * F.col("__s") / rows_per_task).cast("long").alias("__salts"))
+    spread = big.join(salts, key).withColumn("__salt", F.pmod(F.xxhash64(*big.columns), F.col("__salts"))).drop("__salts")
+    copied = small.join(salts, key).withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__salts") - 1)))
+    return spread.join(copied.drop("__salts"), [key, "__salt"]).drop("__salt")

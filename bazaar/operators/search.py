@@ -98,7 +98,8 @@ def search_products(search_terms: DataFrame, cards: DataFrame, products: DataFra
 
 
 def popular_terms(search_terms: DataFrame) -> DataFrame:
-    ranked = global_rank(search_terms.select("term", "search_count"), [F.col("search_count").desc(), F.col("term")])
+    ranked = global_rank(search_terms.select("term", "search_count"), [F.col("search_count").desc(), F.col("term")]).withColumn(
+        "rank", F.col("rank").cast("int"))
     return ranked.select("rank", "term", "search_count")
 
 

@@ -25,16 +25,15 @@ def wish_toggle_fold():
     """The per-partition fold over clustered, sorted toggles (see :func:`toggle_fold`).
 
     Built as a closure with its helpers inside, so Spark ships it to the Python workers by value
-    and they need not import this package.
+    and they need not import this package.  Values pass as Arrow integers, exact at any size.
     """
-    import pandas as pd
+    import pyarrow as pa
 
-    columns = ["seq", "status", "user_id", "product_id", "color_id", "size_id", "wished", "is_final"]
-    types = {"seq": "Int64", "user_id": "Int64", "product_id": "Int64", "color_id": "Int64", "size_id": "Int64",
-             "wished": "boolean", "is_final": "boolean"}
+    schema = pa.schema([("seq", pa.int64()), ("status", pa.string()), ("user_id", pa.int64()), ("product_id", pa.int64()),
+                        ("color_id", pa.int64()), ("size_id", pa.int64()), ("wished", pa.bool_()), ("is_final", pa.bool_())])
 
-    def value(x):
-        return None if pd.isna(x) else int(x)
+    def rows_of(out):
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in out], schema=schema)
 
     def fold(batches):
         """Replay each user-product pair's wish state over its commands in ``seq`` order.
@@ -44,33 +43,31 @@ def wish_toggle_fold():
         memory stays one batch however many commands a pair has.
         """
         key, has, line = None, False, None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for r in pdf.itertuples(index=False):
-                k = (value(r.user_id), value(r.product_id))
+            for r in batch.to_pylist():
+                k = (r["user_id"], r["product_id"])
                 if k != key:
                     if key is not None and has:
-                        out.append((None, "final", key[0], key[1], line[0], line[1], None, True))
+                        out.append((None, "final", *key, *line, None, True))
                     key, has, line = k, False, None
-                if r.is_init:
-                    has, line = True, (value(r.res_color_id), value(r.res_size_id))
+                resolved = (r["res_color_id"], r["res_size_id"])
+                if r["is_init"]:
+                    has, line = True, resolved
                     continue
-                resolved = (value(r.res_color_id), value(r.res_size_id))
-                fail = None if pd.isna(r.option_status) else r.option_status
-                if r.wished:
-                    status = "already_wished" if has else (fail or "ok")
+                if r["wished"]:
+                    status = "already_wished" if has else (r["option_status"] or "ok")
                     if status == "ok":
                         has, line = True, resolved
                 else:
-                    status = "not_wished" if not (has and line == resolved) else (fail or "ok")
+                    status = "not_wished" if not (has and line == resolved) else (r["option_status"] or "ok")
                     if status == "ok":
                         has, line = False, None
-                shown = resolved if status == "ok" else (value(r.color_id), value(r.size_id))
-                out.append((value(r.seq), status, k[0], k[1], shown[0], shown[1], bool(r.wished), False))
-            yield pd.DataFrame(out, columns=columns).astype(types)
+                shown = resolved if status == "ok" else (r["color_id"], r["size_id"])
+                out.append((r["seq"], status, *k, *shown, r["wished"], False))
+            yield rows_of(out)
         if key is not None and has:
-            yield pd.DataFrame([(None, "final", key[0], key[1], line[0], line[1], None, True)],
-                               columns=columns).astype(types)
+            yield rows_of([(None, "final", *key, *line, None, True)])
 
     return fold
 
@@ -80,7 +77,7 @@ def toggle_fold(toggles: DataFrame, wishes: DataFrame, products: DataFrame, part
 
     Commands that fail on their own (missing fields, unknown product) need no state.  The rest
     are a true state machine per user and product, so they are clustered by that pair, sorted
-    by seq and folded in one streaming pass per partition (``mapInPandas``).
+    by seq and folded in one streaming pass per partition (``mapInArrow``).
     """
     r = resolve_options(toggles, products)
     pre = (
@@ -106,7 +103,7 @@ def toggle_fold(toggles: DataFrame, wishes: DataFrame, products: DataFrame, part
     n = partitions or int(toggles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clustered = live.unionByName(init).repartition(n, "user_id", "product_id").sortWithinPartitions(
         "user_id", "product_id", F.col("is_init").desc(), "seq")
-    folded = clustered.mapInPandas(wish_toggle_fold(), FOLD_SCHEMA)
+    folded = clustered.mapInArrow(wish_toggle_fold(), FOLD_SCHEMA)
     return failed.unionByName(folded)
 
 

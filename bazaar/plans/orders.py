@@ -13,6 +13,8 @@ from .run import Run
 AS_OF = _dt.datetime(2026, 11, 30)
 # Run time of the scheduled expiry job.
 EXPIRY_AS_OF = _dt.datetime(2026, 11, 30, 4, 0, 0)
+# Run time and grace period of the expiry that spares recent orders.
+GRACE_AS_OF, GRACE_DAYS = _dt.datetime(2026, 11, 1, 4, 0, 0), 5
 
 
 def _t(spark, root, *names):
@@ -58,6 +60,15 @@ def expire_unpaid(spark: SparkSession, root: str, as_of: _dt.datetime = EXPIRY_A
     return expired
 
 
+def expire_unpaid_aged(spark: SparkSession, root: str) -> DataFrame:
+    """The expiry job with its grace period: lines still unpaid after five days."""
+    return expire_unpaid(spark, root, GRACE_AS_OF, GRACE_DAYS)
+
+
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return ops.daily_sales(*_t(spark, root, "order_lines", "products"))
+
+
 def stage_buy_now(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
     payments, products = _t(spark, root, "payments", "products")
     cmds = commands(read_requests(spark, root), "buy_now", "user_id", "product_id", "color_id", "size_id", "quantity")
@@ -175,6 +186,19 @@ where not is_paid and created_at <= timestamp '2026-11-30 04:00:00'
   and order_id not in (select order_id from cancelled_orders)
 """
 
+EXPIRE_UNPAID_AGED_SQL = EXPIRE_UNPAID_SQL.replace("2026-11-30", "2026-10-27")
+
+DAILY_SALES_SQL = """
+select cast(created_at as date) as day, category,
+       count(*) filter (is_paid and not is_deleted) as sold_lines,
+       coalesce(sum(quantity) filter (is_paid and not is_deleted), 0)::bigint as sold_units,
+       coalesce(sum(amount) filter (is_paid and not is_deleted), 0)::bigint as sales,
+       count(distinct user_id) filter (is_paid and not is_deleted) as buyers,
+       coalesce(sum(amount) filter (not is_paid and not is_deleted), 0)::bigint as awaiting,
+       coalesce(sum(amount) filter (is_deleted), 0)::bigint as cancelled
+from order_lines left join products using (product_id) group by 1, 2
+"""
+
 _STAGE = """
 with c as (
   select distinct on (seq) seq, user_id, product_id, color_id, size_id, quantity from requests where kind = 'buy_now'

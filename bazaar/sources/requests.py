@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,22 @@ def check_schema(found, declared=REQUESTS) -> None:
         raise SchemaMismatch(f"request log schema differs: missing={missing} extra={extra} retyped={wrong}")
 
 
+def check_files(spark: SparkSession, path: str) -> None:
+    """Reject the log if any of its files lacks a column, adds one or has another type.
+
+    Reads each file's footer; a reader of the whole folder would take one file's columns for all.
+    """
+    files = spark.read.schema(REQUESTS).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            check_schema(schema)
+
+
 def read_requests(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     """Read the request log; with ``strict`` a file whose schema differs is rejected, not coerced."""
     path = table_path(root, "requests")
     if strict:
-        check_schema(spark.read.parquet(path).schema)
+        check_files(spark, path)
     return spark.read.schema(REQUESTS).parquet(path)
 
 

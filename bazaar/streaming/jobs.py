@@ -13,6 +13,7 @@ from ..operators import search as search_ops
 from ..operators import wishes as wish_ops
 from ..schemas import KNOWN_KINDS, REQUESTS
 from ..sources import is_directory, new_run_dir, read_table, table_path
+from ..sources.requests import check_files
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -25,6 +26,7 @@ def request_stream(spark: SparkSession, source: str, kinds: tuple[str, ...], col
 
     ``source`` is a folder the log's files arrive in, or a single Parquet file.
     """
+    check_files(spark, source)
     reader = spark.readStream.schema(REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -60,7 +60,7 @@ def test_fan_out_join_salted_path_equals_plain_join(spark):
     big = spark.createDataFrame([(u, u % 3) for u in range(300)], "user_id long, category int")
     small = spark.createDataFrame([(p, p % 3, f"p{p}") for p in range(90)], "product_id long, category int, name string")
     want = sorted(tuple(r) for r in big.join(small, "category").collect())
-    salted = fan_out_join(big, small, "category", broadcast_limit=10, rows_per_task=500)
+    salted = fan_out_join(big, small, "category", rows_per_task=500)
     assert sorted(tuple(r) for r in salted.select(*big.join(small, "category").columns).collect()) == want
-    swapped = fan_out_join(small, big, "category", broadcast_limit=10, rows_per_task=500)
+    swapped = fan_out_join(small, big, "category", rows_per_task=500)
     assert sorted(tuple(r) for r in swapped.select(*big.join(small, "category").columns).collect()) == want

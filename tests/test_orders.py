@@ -13,6 +13,8 @@ CASES = [
     (o.buy_now_preview, o.BUY_NOW_PREVIEW_SQL),
     (o.cancel_orders, o.CANCEL_ORDERS_SQL),
     (o.expire_unpaid, o.EXPIRE_UNPAID_SQL),
+    (o.expire_unpaid_aged, o.EXPIRE_UNPAID_AGED_SQL),
+    (o.daily_sales, o.DAILY_SALES_SQL),
     (o.stage_buy_now, o.STAGE_BUY_NOW_SQL),
     (o.cancel_buy_now, o.CANCEL_BUY_NOW_SQL),
     (o.confirm_buy_now, o.CONFIRM_BUY_NOW_SQL),
@@ -126,3 +128,15 @@ def test_daily_batch_with_expiry_archives_every_unpaid_line(spark, sf0001, scrat
     unpaid = lines.filter("not is_paid")
     assert unpaid.filter("not is_deleted").count() == 0
     assert unpaid.join(archive.select("order_id").distinct(), "order_id", "left_anti").count() == 0
+
+
+def test_buyer_without_account_keeps_the_default_address(spark):
+    from bazaar.operators.orders import buy_now_preview
+    from bazaar.schemas import SCHEMAS
+
+    payments = spark.createDataFrame([(1, 7, 3, None, None, 1, 500)], SCHEMAS["payments"])
+    addresses = spark.createDataFrame(
+        [(7, 1, "Kim", "Road 1", "010-0000-0000", None, True, dt.datetime(2026, 1, 1))], SCHEMAS["addresses"])
+    users, products = (spark.createDataFrame([], SCHEMAS[t]) for t in ("shop_users", "products"))
+    row = buy_now_preview(payments, users, addresses, products, dt.datetime(2026, 11, 30)).first()
+    assert (row.user_id, row.user_name, row.address, row.total) == (7, None, "Road 1", 500)

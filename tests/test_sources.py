@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.sources import read_table
@@ -62,3 +63,18 @@ def test_command_line_runs_a_job(spark, sf0001, scratch_dir):
     assert "home_shelves" in job_names() and "stream_clicks" in job_names()
     assert main(["home_shelves", sf0001, f"{scratch_dir}/shelves"]) == 0
     assert spark.read.parquet(f"{scratch_dir}/shelves").count() == 20
+
+
+@pytest.mark.parametrize("drift", [lambda log: log.drop("term"), lambda log: log.withColumn("score", F.col("score").cast("string"))],
+                         ids=["missing", "retyped"])
+def test_one_drifted_file_rejects_the_log(spark, sf0001, scratch_dir, drift):
+    from bazaar.sources import read_requests
+    from bazaar.sources.requests import SchemaMismatch
+
+    log = read_requests(spark, sf0001).limit(20)
+    path = f"{scratch_dir}/requests.parquet"
+    log.coalesce(1).write.parquet(path)
+    assert read_requests(spark, scratch_dir).count() == 20
+    drift(log).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_requests(spark, scratch_dir)

@@ -79,7 +79,7 @@ def test_toggles_equal_sequential_replay(spark):
         PRODUCTS)
     wishes = [(1, 2, 1, None), (2, 3, 1, 1), (3, 1, None, None)]
     cmds = [(seq, rng.choice([1, 2, 3, None]), rng.choice([1, 2, 3, 9]), rng.choice([1, 2, 5, None]),
-             rng.choice([1, 4, None]), rng.choice([True, False, None])) for seq in range(1, 400)]
+             rng.choice([1, 4, None]), rng.choice([True, False, None])) for seq in range(10**17 + 1, 10**17 + 400)]
     w_df = spark.createDataFrame(wishes, "user_id long, product_id long, color_id long, size_id long")
     c_df = spark.createDataFrame([(s, None, u, p, c, z, x) for s, u, p, c, z, x in cmds],
                                  "seq long, ts timestamp_ntz, user_id long, product_id long, color_id long,"
