@@ -27,8 +27,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Characters behind a piece that can still change where it ends ("re" behind "'").
 LOOKAHEAD = 2
 # Entries of the encoder's two caches, which are emptied when full.
-CACHED_PIECES = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_PIECES = 300_000
+CACHED_PAIRS = 400_000
 START = -1
 
 

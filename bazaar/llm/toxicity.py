@@ -80,7 +80,7 @@ class Restorer:
 
     def __init__(self, model: bytes):
         self.model = np.frombuffer(model, np.float32).tolist()
-        self.restore = lru_cache(maxsize=100_000)(self._restore)
+        self.restore = lru_cache(maxsize=30_000)(self._restore)
 
     def _restore(self, word: str) -> str:
         # Best path for each context of the last symbols: log probability, letters.
@@ -122,7 +122,7 @@ class Restorer:
         return found
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def restorer_of(model: bytes) -> Restorer:
     """The restorer of a model, which a worker keeps from one task to the next."""
     return Restorer(model)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at a time; a longer single text makes a larger slice.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = 0xD1342543DE82EF95
 
@@ -41,7 +41,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span of bytes; equal bytes have equal hashes wherever they stand."""
-    power, inverse = _powers(max(21, int(len(data)).bit_length()))
+    power, inverse = _powers(max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64) * STEP)
