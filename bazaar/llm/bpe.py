@@ -13,7 +13,9 @@ import os
 from array import array
 from bisect import bisect_left
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +42,10 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()} | {START: b""}
         self.find = regex.compile(pattern)
         self.longest = max(map(len, ranks))
+        self.matcher = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.matcher.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.matcher.make_automaton()
         self.formed: dict[int, tuple] = {}
         self.pairs: dict[int, bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
@@ -104,17 +110,16 @@ class PrefixEncoder:
         Pass the list of a shorter prefix to go on from there.
         """
         last = last or [START]
-        ranks, pairs = self.ranks, self.pairs
-        for end in range(len(last), len(data) + 1):
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                token = ranks.get(data[start:end])
-                if token is not None:
-                    known = pairs.get((last[start] << 32) + token)
-                    if known or known is None and self.is_stable(last[start], token):
-                        last.append(token)
-                        break
-            else:
-                raise ValueError(f"no token covers byte {data[end - 1]}")
+        pairs, first = self.pairs, max(0, len(last) - self.longest)
+        # Names the tokens that end at each byte, longest first; one of them is valid.
+        for end, (token, size) in self.matcher.iter(data.decode("latin-1"), first):
+            if end + 1 == len(last):
+                left = last[end + 1 - size]
+                known = pairs.get((left << 32) + token)
+                if known or known is None and self.is_stable(left, token):
+                    last.append(token)
+        if len(last) <= len(data):
+            raise ValueError(f"no token covers byte {data[len(last) - 1]}")
         return last
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
@@ -135,11 +140,8 @@ class PrefixEncoder:
         return ids
 
     def encode(self, text: str) -> array:
-        ids = array("i")
-        known, add = self.pieces.get, ids.extend
-        for piece in self.find.findall(text):
-            add(known(piece) or self.encode_piece(piece))
-        return ids
+        known = self.pieces.get
+        return array("i", chain.from_iterable([known(piece) or self.encode_piece(piece) for piece in self.find.findall(text)]))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -221,7 +223,7 @@ def token_bytes(ids: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         encoder = encoder_of(rank_file)
-        return pa.array([encoder.decode(row.values.to_numpy() if row.is_valid else []) for row in rows], pa.binary())
+        return pa.array([encoder.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.binary())
 
     return decode(ids)
 
