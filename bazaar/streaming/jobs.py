@@ -53,9 +53,16 @@ class Versions:
         return self.spark.read.parquet(path)
 
     def previous(self, table: str, batch_id: int, base: DataFrame | None) -> DataFrame | None:
-        if batch_id == 0 or not _is_dir(self.spark, f"{self.path(table)}/v={batch_id - 1}"):
+        """The table as the batch before left it, ``base`` for the first batch.
+
+        A missing version is an error: going on from ``base`` would lose all earlier updates.
+        """
+        if batch_id == 0:
             return base
-        return self.spark.read.parquet(f"{self.path(table)}/v={batch_id - 1}")
+        path = f"{self.path(table)}/v={batch_id - 1}"
+        if not _is_dir(self.spark, path):
+            raise FileNotFoundError(f"state of the batch before is missing: {path}")
+        return self.spark.read.parquet(path)
 
     def latest(self, table: str, base: DataFrame) -> DataFrame:
         if not _is_dir(self.spark, self.path(table)):

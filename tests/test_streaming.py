@@ -7,6 +7,7 @@ import pytest
 
 from bazaar import streaming
 from bazaar.plans import cart, reviews, search
+from bazaar.streaming.jobs import Versions
 from oracle import spark_rows
 
 
@@ -131,3 +132,12 @@ def test_cart_stream_on_odd_rows(spark, odd, tmp_path):
     got = streaming.stream_cart_adds(spark, odd, state=str(tmp_path / "state"))
     want = cart.add_to_cart(spark, odd)
     _same(got.select(*want.columns), want)
+
+
+def test_missing_version_is_an_error(spark, tmp_path):
+    versions, base = Versions(spark, str(tmp_path)), spark.range(2)
+    assert versions.previous("counters", 0, base) is base
+    versions.write("counters", spark.range(5), 0)
+    assert versions.previous("counters", 1, base).count() == 5
+    with pytest.raises(FileNotFoundError):
+        versions.previous("counters", 2, base)
