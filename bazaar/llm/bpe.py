@@ -4,36 +4,51 @@ Byte-pair merges have a local property: a sequence of tokens is the encoding of
 if each neighbouring pair is the encoding of its own bytes.  So every prefix of a piece has one
 valid last token, and the encoding of the whole piece is read off by walking back along these last
 tokens.  The table of last tokens grows byte by byte, and an edit disturbs only the pieces near it.
+Short pieces that a task meets for the first time fill their tables side by side, as numpy arrays.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from array import array
 from bisect import bisect_left
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .words import mixed
 
 # The split pattern that the public rank files are published with.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Characters behind a piece that can still change where it ends ("re" behind "'").
 LOOKAHEAD = 2
-# Entries of the encoder's two caches, which are emptied when full.
-CACHED_PIECES = 300_000
-CACHED_PAIRS = 400_000
+# The encoder forgets what it knows when it has more ids of pieces, or more pairs, than this.
+CACHED_IDS, CACHED_PAIRS = 1_200_000, 400_000
+# Pieces up to this many characters are encoded side by side.
+SHORT_PIECE = 32
+# Characters of text that are split at a time.
+SLICE_CHARS = 1_000_000
+# The array that looks up many pairs at once has 2**PAIR_BITS places.
+PAIR_BITS = 20
 START = -1
 
 
+class Numbers(dict):
+    """Numbers new keys as they are looked up."""
+
+    def __missing__(self, key):
+        number = self[key] = len(self)
+        return number
+
+
 class PrefixEncoder:
     """Encodes and decodes text with a table of token ranks, which are the ids."""
 
@@ -48,7 +63,39 @@ class PrefixEncoder:
         self.matcher.make_automaton()
         self.formed: dict[int, tuple] = {}
         self.pairs: dict[int, bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pair_at = np.full(1 << PAIR_BITS, np.iinfo(np.int64).min)
+        self.stable_at = np.zeros(1 << PAIR_BITS, bool)
+        self.forget_pieces()
+        self.build_tree()
+        self.build_edges()
+
+    def forget_pieces(self) -> None:
+        self.numbers, self.ids, self.ends = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def build_tree(self) -> None:
+        """All beginnings of tokens as a tree: sorted steps (node and byte), where they lead, and the token there."""
+        nodes, steps = {b"": 0}, {}
+        for token in self.ranks:
+            node = 0
+            for end in range(1, len(token) + 1):
+                step = (node << 8) + token[end - 1]
+                node = steps[step] = nodes.setdefault(token[:end], len(nodes))
+        self.steps = np.array(sorted(steps), np.int64)
+        self.leads_to = np.array([steps[step] for step in self.steps.tolist()], np.int64)
+        self.token_at = np.array([self.ranks.get(start, START) for start in nodes], np.int64)
+        self.sizes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        self.sizes[list(self.ranks.values())] = list(map(len, self.ranks))
+
+    def build_edges(self) -> None:
+        """The parts at the edges of all tokens, and the rank of each two tokens that together are one."""
+        self.edge_parts = []
+        for side in (0, 1):
+            edges = [self.edges(token)[side] if token in self.tokens else [] for token in range(len(self.sizes))]
+            columns = np.array([(self.ranks[part], since, until) for edge in edges for part, since, until in edge], np.int64)
+            self.edge_parts.append((np.cumsum([0, *map(len, edges)]), columns))
+        joints = sorted(((self.ranks[token[:i]] << 32) + self.ranks[token[i:]], rank) for token, rank in self.ranks.items()
+                        for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks)
+        self.joints, self.joint_ranks = np.array(joints or [(-1, 0)], np.int64).T.copy()
 
     def merge(self, data: bytes, below: int | None = None) -> list[bytes]:
         """Join the neighbours of lowest joint rank, leftmost first, while there are any.
@@ -133,15 +180,108 @@ class PrefixEncoder:
                 back.append(last[end])
                 end -= len(self.tokens[last[end]])
             ids = tuple(reversed(back))
-        if len(self.pieces) >= CACHED_PIECES:
-            self.pieces.clear()
-        if len(piece) <= 32:
-            self.pieces[piece] = ids
         return ids
 
-    def encode(self, text: str) -> array:
-        known = self.pieces.get
-        return array("i", chain.from_iterable([known(piece) or self.encode_piece(piece) for piece in self.find.findall(text)]))
+    def are_stable(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``is_stable`` for many pairs."""
+        keys = (left << 32) + right
+        places = (mixed(keys.view(np.uint64)) >> np.uint64(64 - PAIR_BITS)).view(np.int64)
+        stable, new = self.stable_at[places], np.flatnonzero((self.pair_at[places] != keys) & (left != START))
+        stable[left == START] = True
+        if len(new):
+            _, first, same = np.unique(keys[new], return_index=True, return_inverse=True)
+            first = new[first]
+            (b_at, b), (a_at, a) = self.edge_parts
+            a_from, b_from = a_at[left[first]], b_at[right[first]]
+            width = b_at[right[first] + 1] - b_from
+            combined = (a_at[left[first] + 1] - a_from) * width
+            pair = np.repeat(np.arange(len(first)), combined)
+            i = np.arange(len(pair)) - np.repeat(np.cumsum(combined) - combined, combined)
+            (a, a_since, a_until), (b, b_since, b_until) = a[a_from[pair] + i // width[pair]].T, b[b_from[pair] + i % width[pair]].T
+            joint = np.minimum(np.searchsorted(self.joints, (a << 32) + b), len(self.joints) - 1)
+            rank = self.joint_ranks[joint]
+            merges = ((self.joints[joint] == (a << 32) + b) & (rank < a_until) & (rank <= b_until)
+                      & (a_since < b_until) & (b_since < a_until))
+            answers = np.bincount(pair[merges], minlength=len(first)) == 0
+            stable[new] = answers[same]
+            # Of pairs that share a place, one is kept.
+            _, kept = np.unique(places[first], return_index=True)
+            self.pair_at[places[first[kept]]], self.stable_at[places[first[kept]]] = keys[first[kept]], answers[kept]
+        return stable
+
+    def encode_short(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many short pieces, whose tables of last tokens grow together, and how many each has."""
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        data, number = np.frombuffer(b"".join(texts), np.uint8), np.repeat(np.arange(len(texts)), size)
+        stop = np.cumsum(size)
+        # The table has a place for each piece's empty prefix, so a piece's places are shifted by its number.
+        start = stop - size
+        at, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
+        while len(at):
+            step = (node << 8) + data[at + length]
+            i = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            leads = self.steps[i] == step
+            at, node, length = at[leads], self.leads_to[i[leads]], length + 1
+            token = self.token_at[node]
+            ends = token != START
+            found.append((at[ends], token[ends]))
+            more = at + length < stop[number[at]]
+            at, node = at[more], node[more]
+        begin, token = (np.concatenate(column) for column in zip(*found))
+        end = begin + self.sizes[token]
+        column = end - start[number[begin]]
+        order, bounds = np.argsort(column.astype(np.uint8), kind="stable"), np.cumsum(np.bincount(column))
+        begin, end, token = (begin + number[begin])[order], (end + number[begin])[order], token[order]
+        last = np.full(len(data) + len(texts), START)
+        for low, high in zip(bounds, bounds[1:]):
+            valid = low + np.flatnonzero(self.are_stable(last[begin[low:high]], token[low:high]))
+            last[end[valid]] = token[valid]
+        if np.count_nonzero(last == START) > len(texts):
+            raise ValueError("no token covers some byte")
+        piece, place, back = np.arange(len(texts)), stop + np.arange(len(texts)), []
+        while len(piece):
+            token = last[place]
+            back.append((piece, token))
+            place = place - self.sizes[token]
+            more = place > start[piece] + piece
+            piece, place = piece[more], place[more]
+        piece, token = (np.concatenate(column)[::-1] for column in zip(*back))
+        return token[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(texts))
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces and keep their ids, in the order of their numbers."""
+        texts = [piece.encode() for piece in pieces]
+        # A piece that is itself a token stays whole.
+        short = np.array([len(piece) <= SHORT_PIECE and text not in self.ranks for piece, text in zip(pieces, texts)])
+        parts, counts = [], np.zeros(len(pieces), np.int64)
+        for i in np.flatnonzero(~short).tolist():
+            parts.append(self.encode_piece(pieces[i]))
+            counts[i] = len(parts[-1])
+        ids = np.zeros(0, np.int64)
+        if short.any():
+            ids, counts[short] = self.encode_short([texts[i] for i in np.flatnonzero(short).tolist()])
+        both = np.zeros(counts.sum(), np.int32)
+        of_short = np.repeat(short, counts)
+        both[of_short], both[~of_short] = ids, list(chain.from_iterable(parts))
+        self.ids = np.concatenate((self.ids, both))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_all([text])[0].tolist()
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and how many each text has."""
+        if len(self.ids) > CACHED_IDS:
+            self.forget_pieces()
+        split, known = [self.find.findall(text) for text in texts], len(self.numbers)
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+        if len(self.numbers) > known:
+            self.learn(list(islice(self.numbers, known, None)))
+        start = self.ends[number]
+        ends = np.cumsum(np.concatenate(([0], self.ends[number + 1] - start)))
+        ids = self.ids[np.repeat(start - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum(np.concatenate(([0], sizes)))])
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -208,11 +348,16 @@ def token_ids(text: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, ids, ends = encoder_of(rank_file), array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(encoder.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        encoder, ids, counts, part, chars = encoder_of(rank_file), [], [np.zeros(1, np.int64)], [], 0
+        for i, text in enumerate(texts, 1):
+            part.append(text.as_py() or "")
+            chars += len(part[-1])
+            if chars >= SLICE_CHARS or i == len(texts):
+                for done, found in zip((ids, counts), encoder.encode_all(part)):
+                    done.append(found)
+                part, chars = [], 0
+        ends = np.cumsum(np.concatenate(counts))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids or counts), pa.int32()))
 
     return encode(text)
 
