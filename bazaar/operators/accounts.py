@@ -205,3 +205,22 @@ def apply_address_defaults(addresses: DataFrame, outcomes: DataFrame) -> DataFra
     flag = F.when(F.col("_l").isNull(), F.col("is_default")).otherwise(
         F.col("_l.make_default") & (F.col("_l.address_no") == F.col("address_no")))
     return j.select(*[flag.alias(c) if c == "is_default" else F.col(c) for c in addresses.columns])
+
+
+def customer_visits(requests: DataFrame, minutes: int = 30) -> DataFrame:
+    """Each user's visits, which end where the next request comes more than ``minutes`` later.
+
+    Requests in the same ``minutes`` of the clock always share a visit, so they are added up first;
+    even the busiest user then has few rows to put in order.
+    """
+    minute = F.unix_date(F.to_date("ts")).cast("long") * 1440 + F.hour("ts") * 60 + F.minute("ts")
+    counts = {"clicks": ("click",), "searches": ("search",), "cart_adds": ("cart_add",), "orders": ("checkout", "payment_confirm")}
+    slots = requests.filter("user_id IS NOT NULL").groupBy("user_id", F.floor(minute / minutes).alias("slot")).agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in counts.items()])
+    by_time = Window.partitionBy("user_id").orderBy("slot")
+    late = F.col("started_at") - F.lag("ended_at").over(by_time) > F.expr(f"INTERVAL '{minutes}' MINUTE")
+    visits = slots.withColumn("late", late.cast("int")).withColumn("visit", F.sum(F.coalesce("late", F.lit(0))).over(by_time))
+    return visits.groupBy("user_id", "visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        *[F.sum(name).alias(name) for name in ("requests", *counts)]).drop("visit")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as bf
 from .catalog import review_stats
-from .relational import assign_ids, first_per_key, rank_within, scalar, segmented_rank
+from .relational import assign_ids, first_per_key, global_rank, rank_within, scalar, segmented_rank
 
 REVIEW_ROW = ["product_id", "rank", "review_id", "user_name", "score", "contents", "created_at"]
 
@@ -176,3 +176,13 @@ def click_counters(products: DataFrame, outcomes: DataFrame, new_pairs: DataFram
 def apply_click_counters(products: DataFrame, counters: DataFrame) -> DataFrame:
     return products.drop("click_count").join(counters.select("product_id", "click_count"), "product_id").select(
         *products.columns)
+
+
+def recount_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each product's stored and real number of reviews, and its best-seller place by either."""
+    real = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("review_count"))
+    counts = products.select("product_id", F.col("review_count").alias("stored_count")).join(real, "product_id", "left").withColumn(
+        "review_count", F.coalesce("review_count", F.lit(0)).cast("long"))
+    for rank, count in (("old_rank", "stored_count"), ("new_rank", "review_count")):
+        counts = global_rank(counts, [F.col(count).desc(), F.col("product_id")], rank).withColumn(rank, F.col(rank).cast("int"))
+    return counts.select("product_id", "stored_count", "review_count", "old_rank", "new_rank")

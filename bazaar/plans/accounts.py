@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import accounts as ops
+from ..schemas import KNOWN_KINDS
 from ..sources import commands, read_requests, read_table
+from ..sources.requests import commands_of
 from .run import Run
 
 
@@ -232,3 +234,21 @@ select a.user_id, a.address_no,
          as is_default
 from addresses a left join l using (user_id)
 """
+
+
+def customer_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's visits over the log, and whether they looked, filled the cart or ordered."""
+    return ops.customer_visits(commands_of(read_requests(spark, root), KNOWN_KINDS, "user_id"))
+
+
+CUSTOMER_VISITS_SQL = f"""
+with r as (select distinct seq, ts, kind, user_id from requests
+           where user_id is not null and kind in ({", ".join(f"'{kind}'" for kind in KNOWN_KINDS)})),
+g as (select *, ts - lag(ts) over (partition by user_id order by ts, seq) > interval 30 minute as late from r),
+v as (select *, count(*) filter (late) over (partition by user_id order by ts, seq) as visit from g)
+select user_id, min(ts) as started_at, max(ts) as ended_at, count(*) as requests,
+       count(*) filter (kind = 'click') as clicks, count(*) filter (kind = 'search') as searches,
+       count(*) filter (kind = 'cart_add') as cart_adds,
+       count(*) filter (kind in ('checkout', 'payment_confirm')) as orders
+from v group by user_id, visit
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import audit as ops
 from ..schemas import KNOWN_KINDS, REQUESTS, STATE_KEYS
@@ -38,6 +39,40 @@ def state_key_audit(spark: SparkSession, root: str, run: Run | None = None) -> D
     return saved
 
 
+_LINES = {"user": "user_id", "product": "product_id", "options": "product_id"}
+# What each table refers to, and by which column.
+REFERENCES = {
+    "search_terms": {"user": "first_user_id"},
+    "reviews": {"user": "user_id", "product": "product_id"},
+    "product_clicks": {"user": "user_id", "product": "product_id"},
+    "cart_lines": _LINES,
+    "payments": _LINES,
+    "order_lines": _LINES,
+    "cancelled_orders": {**_LINES, "order": "order_id"},
+    "wishes": _LINES,
+    "addresses": {"user": "user_id"},
+}
+
+
+def state_reference_audit(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
+    """Per table and reference, how many rows name a user, product, order or option that doesn't
+    exist; these rows go to a quarantine folder per table, with the broken reference."""
+    run = run or Run(spark, "state_reference_audit")
+    users, products, order_lines = (read_table(spark, root, name) for name in ("shop_users", "products", "order_lines"))
+    out = None
+    for name, references in REFERENCES.items():
+        df = read_table(spark, root, name)
+        rows = run.save(f"quarantine/{name}", ops.dangling_rows(df, references, users, products, order_lines))
+        total = df.agg(F.count(F.lit(1)).alias("total_rows"), F.array(*map(F.lit, references)).alias("names"))
+        part = total.select(F.lit(name).alias("table_name"), F.explode("names").alias("reference"), "total_rows").join(
+            rows.groupBy("reference").agg(F.count(F.lit(1)).alias("dangling")), "reference", "left").select(
+            "table_name", "reference", "total_rows", F.coalesce("dangling", F.lit(0)).cast("long").alias("dangling"))
+        out = part if out is None else out.unionByName(part)
+    saved = run.save("reference_audit", out)
+    run.commit()
+    return saved
+
+
 def _audit_sql(name, keys):
     k = ", ".join(keys)
     return (f"select '{name}' as table_name, (select count(*) from {name}) as rows, "
@@ -49,5 +84,21 @@ def _audit_sql(name, keys):
 # Reference SQL (DuckDB): DISTINCT and GROUP BY treat NULL key parts as equal, as the audit does.
 STATE_KEY_AUDIT_SQL = "\nunion all\n".join(_audit_sql(n, k) for n, k in STATE_KEYS.items())
 
+_BROKEN_SQL = {
+    "user": "not exists (from shop_users u where u.user_id = t.{column})",
+    "product": "not exists (from products p where p.product_id = t.{column})",
+    "order": "not exists (from order_lines o where o.order_id = t.{column})",
+    "options": """exists (from products p where p.product_id = t.{column}) and not exists (
+        from products p where p.product_id = t.{column} and case p.option_level
+            when 3 then list_contains([c.color_id for c in p.colors], t.color_id)
+                and list_contains([s.size_id for s in p.sizes], t.size_id)
+            when 2 then list_contains([c.color_id for c in p.colors], t.color_id) and t.size_id is null
+            when 1 then t.color_id is null and t.size_id is null end)""",
+}
+STATE_REFERENCE_AUDIT_SQL = "\nunion all\n".join(
+    f"select '{name}' as table_name, '{reference}' as reference, (select count(*) from {name}) as total_rows, "
+    f"(select count(*) from {name} t where {_BROKEN_SQL[reference].format(column=column)}) as dangling"
+    for name, references in REFERENCES.items() for reference, column in references.items())
+
 _KNOWN = ", ".join(f"'{k}'" for k in KNOWN_KINDS)
 INGEST_REQUESTS_SQL = f"select distinct * from requests where kind in ({_KNOWN})"

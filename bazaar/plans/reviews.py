@@ -169,3 +169,24 @@ v as (
 select p.product_id, p.click_count + coalesce(g.n, 0) as click_count, coalesce(v.v, 0) as new_viewers
 from products p left join g using (product_id) left join v using (product_id)
 """
+
+
+def refresh_review_counts(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
+    """Recount every product's reviews, show how the best-seller list moves, and write the next
+    products snapshot with the right counts."""
+    products = read_table(spark, root, "products")
+    run = run or Run(spark, "refresh_review_counts")
+    counts = run.save("review_counts", ops.recount_reviews(products, read_table(spark, root, "reviews")))
+    real = counts.select("product_id", "review_count").distinct()
+    run.save("products", products.drop("review_count").join(real, "product_id").select(*products.columns))
+    run.commit()
+    return counts
+
+
+REFRESH_REVIEW_COUNTS_SQL = """
+with c as (select p.product_id, p.review_count as stored_count, count(r.product_id) as review_count
+           from products p left join reviews r using (product_id) group by all)
+select *, row_number() over (order by stored_count desc nulls last, product_id)::int as old_rank,
+       row_number() over (order by review_count desc, product_id)::int as new_rank
+from c
+"""
