@@ -23,8 +23,8 @@ def _with_author(reviews: DataFrame, users: DataFrame) -> DataFrame:
 def review_preview(reviews: DataFrame, users: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """First ``k`` reviews of each product by ``review_id``; each product is cut to ``k`` rows
     before the shuffle, so a product with very many reviews costs no more than others."""
-    top = rank_within(_known_product_reviews(reviews, products), ["product_id"], [F.col("review_id")], limit=k)
-    return _with_author(top, users).select(*REVIEW_ROW)
+    top = rank_within(reviews, ["product_id"], [F.col("review_id")], limit=k)
+    return _with_author(_known_product_reviews(top, products), users).select(*REVIEW_ROW)
 
 
 def review_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
