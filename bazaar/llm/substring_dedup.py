@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text's bytes and cuts where its top bits are zero.  A cut depends only
 on the few bytes before it, so a passage is cut alike wherever it stands, whatever was inserted
-before it.  Chunks are compared by digest, and neighbouring repeated chunks form a repeated span.
+before it.  Chunks are compared by digest.  Neighbouring repeated chunks form a repeated passage,
+which is split where repeats of earlier text begin and end.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from .words import BYTE_VALUES, span_hashes, text_slices, words_of
 
 # The hash covers this many bytes; a chunk has 2 ** CUT_BITS bytes on average.
 WINDOW_BYTES, CUT_BITS = 16, 5
-# Words in repeated chunks that make a repeated span.  The chunks at the edges of a passage also hold
+# Words in repeated chunks that make a repeated passage.  The chunks at the edges of a passage also hold
 # text beside it, so a passage of 50 words has some 35 in whole chunks.
 LEAST_WORDS = 25
 
@@ -63,14 +64,22 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, place int, digest long, start int, end int, words int")
 
 
+def with_parts(runs: DataFrame, flag: str) -> DataFrame:
+    """Numbers as ``part`` the neighbouring chunks of a run that agree in ``flag``."""
+    number = F.row_number().over(Window.partitionBy("doc_id", "run", flag).orderBy("place"))
+    return runs.withColumn("part", F.col("place") - number)
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    least_words: int = LEAST_WORDS) -> DataFrame:
     """Spans of text that occur more than once: ``doc_id, start, end, n_words, first_doc_id, removed``.
 
-    ``first_doc_id`` is the smallest id that holds the span's longest chunk.  A span is ``removed`` if
-    most of its text has occurred before, by id and place.  Offsets are in code
-    points, end exclusive.  Texts that are null, empty or nowhere repeated give no rows, nor do rows
-    with a null id; repeated rows count as one document.
+    A passage of ``least_words`` or more is listed whole, split where text begins or ends that has
+    occurred before, by id and place, for ``least_words`` or more; such spans are ``removed``.  The
+    first occurrence of any text so stays, with the common phrases in it, and a span that stays
+    beside removed ones may be short.  ``first_doc_id`` is the smallest id that holds the span's
+    longest chunk.  Offsets are in code points, end exclusive.  Texts that are null, empty or nowhere
+    repeated give no rows, nor do rows with a null id; repeated rows count as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id IS NOT NULL")
     every = stored(chunks(texts), "chunks")
@@ -83,12 +92,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     number = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     runs = found.withColumn("run", F.col("place") - number).groupBy("doc_id", "run", "place").agg(
         *[F.max(c).alias(c) for c in ("start", "end", "words", "later")], F.min("first_doc_id").alias("first_doc_id"))
-    length = F.col("end") - F.col("start")
-    return runs.groupBy("doc_id", "run").agg(
+    known = with_parts(runs, "later").withColumn("again", F.col("later") & (
+        F.sum("words").over(Window.partitionBy("doc_id", "run", "later", "part")) >= least_words))
+    whole = F.sum("words").over(Window.partitionBy("doc_id", "run"))
+    return with_parts(known, "again").withColumn("passage_words", whole).filter(F.col("passage_words") >= least_words).groupBy(
+        "doc_id", "run", "again", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-        F.max_by("first_doc_id", F.struct(length, "place")).alias("first_doc_id"),
-        (F.sum(F.when(F.col("later"), length).otherwise(0)) * 2 > F.sum(length)).alias("removed")).filter(
-        F.col("n_words") >= least_words).drop("run")
+        F.max_by("first_doc_id", F.struct(F.col("end") - F.col("start"), "place")).alias("first_doc_id")).select(
+        "doc_id", "start", "end", "n_words", "first_doc_id", F.col("again").alias("removed"))
 
 
 def documents_repeated_spans(spark: SparkSession, root: str) -> DataFrame:
