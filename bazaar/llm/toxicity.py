@@ -35,8 +35,12 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 FILLERS = " .-_*"
 SPACED = re.compile(r"(?<!\w)(?:\w[ .\-_*]){3,}\w(?!\w)")
+SPACED_SIGNS = re.compile(r"(?<!\w)(?:[\w@$!|+(€][ .\-_*]){3,}[\w@$!|+(€](?!\w)")
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 PUNCTUATION = ".,;:?!\"'()[]{}<>*#%&$|-_"
+EDGE_SIGNS = set(PUNCTUATION) & DISGUISES.keys()
+# Punctuation this far from a word's letters is never part of it.
+EDGE = 8
 # Log probabilities of the channel: a disguise, a letter typed once more, a character that fills space.
 DISGUISED, REPEATED, FILLED = math.log(0.05), math.log(0.1), math.log(0.3)
 # The model tells a to z from each other, from other letters' bytes and from everything else.
@@ -75,6 +79,16 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
 
 
+def with_edge_signs(word: str) -> set[str]:
+    """The word with the punctuation around it that may stand for its first or last letters."""
+    core = word.strip(PUNCTUATION)
+    start = word.find(core)
+    end = start + len(core)
+    starts = [start, *[i for i in range(max(start - EDGE, 0), start) if word[i] in DISGUISES and word[i] != word[i + 1]]]
+    ends = [end, *[i + 1 for i in range(end, min(end + EDGE, len(word))) if word[i] in DISGUISES and word[i] != word[i - 1]]]
+    return {word[a:b] for a in starts for b in ends}
+
+
 class Restorer:
     """Finds the likeliest originals of disguised words."""
 
@@ -110,11 +124,13 @@ class Restorer:
     def features(self, text: str) -> set[str]:
         """Distinct words of the restored text and their beginnings, which end in a hyphen."""
         text = text.lower()
-        words = {word.strip(PUNCTUATION) for word in set(text.split())}
-        odd = {w for w in words if not w.isalpha() and len(w) <= 40 and any(c.isalpha() for c in w)}
+        written = set(text.split())
+        words = {word.strip(PUNCTUATION) for word in written}
+        signed = set().union(*[with_edge_signs(w) for w in written - words if not EDGE_SIGNS.isdisjoint(w)])
+        odd = {w for w in words | signed if not w.isalpha() and len(w) <= 40 and any(c.isalpha() for c in w)}
         if STRETCHED.search(text):
             odd.update(w for w in words if STRETCHED.search(w))
-        odd.update(SPACED.findall(text))
+        odd.update(SPACED.findall(text), SPACED_SIGNS.findall(text))
         words.update(map(self.restore, odd))
         found = set(words)
         for size in BEGINNINGS:
