@@ -2,7 +2,7 @@
 
 Vectors are dealt into shards of bounded size.  In each, greedy searches propose neighbours for
 every vector and relaxed pruning keeps edges that lead in different directions.  A query's beam
-search walks the graph of every shard, and the best of all shards are merged.
+search walks the graph of every shard.  A task walks many of them and merges what it finds.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .storage import stored
+from .vectors import common_length, finite_vectors
 
 SHARD_VECTORS = 2_000
-QUERY_BLOCK = 4_000
+# Shards that one task searches for a block of queries, to return only the best of all of them.
+SHARDS_AT_ONCE = 50
+QUERY_BLOCK, MIN_BLOCK = 4_000, 100
 DEGREE, BUILD_BEAM, SEARCH_BEAM = 32, 64, 96
 # An edge is dropped if a kept one comes this much closer to its end.
 RELAXATION = 1.2
@@ -125,25 +128,43 @@ def as_points(vectors: pd.Series, queries: bool = False) -> np.ndarray:
     return np.column_stack((points, more)).astype(np.float32)
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def search_shard(shard: pd.DataFrame, asked: pd.DataFrame, beam: int) -> pd.DataFrame:
+    """Points of one shard that the walks of all asked vectors find, with their scores."""
+    shard = shard.sort_values("place", ignore_index=True)
+    points = as_points(shard.v)
+    points = np.vstack((points, np.zeros_like(points[:1])))
+    graph = np.vstack((np.stack(shard.edges.to_list()), np.full((1, DEGREE), -1)))
+    found = beam_search(points, graph, int(shard.start[0]), as_points(asked.q, True), beam)
+    exact, q = np.stack(shard.v.to_list()).astype(float), np.stack(asked.q.to_list()).astype(float)
+    line, place = np.nonzero(found >= 0)
+    end = found[line, place]
+    return pd.DataFrame({"query_id": asked.query_id.to_numpy()[line], "point": shard.point.to_numpy()[end],
+                         "score": np.einsum("nd,nd->n", exact[end], q[line])})
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
+            shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The ``k`` nearest other vectors of each query row: ``query_id, rank, vec_id, score``.
 
     ``score`` is the inner product in double precision; ties go to the smaller id.  Vectors that are
-    null, zero or hold null or non-finite components take no part, nor do rows with a null id.
-    Equal vectors are one point of the index, so copies don't crowd it.
+    null, zero or hold null or non-finite components take no part, nor do those of another length than
+    most, and rows with a null id.  Equal vectors are one point of the index, so copies don't crowd it.
     """
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v")).filter(
-        finite & F.exists("v", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    rows = stored(rows.dropDuplicates(["vec_id"]).withColumn("key", F.xxhash64("v")), "vectors")
+        finite_vectors("v") & F.exists("v", lambda x: x != 0) & F.col("vec_id").isNotNull())
+    rows = stored(rows.dropDuplicates(["vec_id"]), "vectors")
+    rows = rows.filter(F.size("v") == common_length(rows, "v"))
     # A query can have k copies besides itself at most among its nearest.
     copies = rows.select("vec_id", "v", F.row_number().over(Window.partitionBy("v").orderBy("vec_id")).alias("n")).filter(
         F.col("n") <= k + 1)
     copies = stored(copies.withColumn("point", F.first("vec_id").over(Window.partitionBy("v").orderBy("vec_id"))), "copies")
     points = copies.filter("n = 1").select("point", "v")
-    shards = max(1, -(-points.count() // SHARD_VECTORS))
+    shards = max(1, -(-points.count() // shard_vectors))
     queries = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    asked = queries.count()
+    # Enough blocks to use all cores, even if the queries are few.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(cores, asked // MIN_BLOCK), -(-asked // QUERY_BLOCK))
 
     def index(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("point", ignore_index=True)
@@ -155,27 +176,20 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     graphs = stored(dealt.groupBy("shard").applyInPandas(
         index, "point long, v array<float>, shard int, place int, start int, edges array<int>"), "graphs")
 
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "point": [], "score": []})
-        left = left.sort_values("place", ignore_index=True)
-        all_points = as_points(left.v)
-        all_points = np.vstack((all_points, np.zeros_like(all_points[:1])))
-        graph = np.vstack((np.stack(left.edges.to_list()), np.full((1, DEGREE), -1)))
-        beam = max(SEARCH_BEAM, 2 * k)
-        found = beam_search(all_points, graph, int(left.start[0]), as_points(right.q, True), beam)
-        exact, asked = np.stack(left.v.to_list()).astype(float), np.stack(right.q.to_list()).astype(float)
-        line, place = np.nonzero(found >= 0)
-        end = found[line, place]
-        score = np.einsum("nd,nd->n", exact[end], asked[line])
-        best = pd.DataFrame({"query_id": right.query_id.to_numpy()[line], "point": left.point.to_numpy()[end], "score": score})
-        best = best.sort_values(["query_id", "score", "point"], ascending=[True, False, True])
-        return best.groupby("query_id").head(k + 1)
+    def search(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        best = pd.DataFrame({"query_id": [], "point": [], "score": []})
+        for _, shard in held.groupby("shard") if len(asked) else ():
+            found = search_shard(shard, asked, max(SEARCH_BEAM, 2 * k))
+            best = (pd.concat((best, found)) if len(best) else found).sort_values(
+                ["query_id", "score", "point"], ascending=[True, False, True]).groupby("query_id").head(k + 1)
+        return best
 
+    bundles = -(-shards // SHARDS_AT_ONCE)
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    asked = queries.select("query_id", "q", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    held = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(
+    asked = queries.select("query_id", "q", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))).alias("bundle"))
+    held = graphs.withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))),
+                               "bundle": (F.col("shard") % bundles).cast("int")})
+    found = held.groupBy("bundle", "block").cogroup(asked.groupBy("bundle", "block")).applyInPandas(
         search, "query_id long, point long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = found.withColumn("n", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "point"))).filter(
