@@ -24,6 +24,10 @@ from .words import mixed, text_slices
 
 # Ranges of hashes whose n-grams a set's bitmap counts, one bit each.
 BITMAP_BITS = 256
+# Lengths of the heads that tell which documents can match any, and of those that are joined.
+SHORT_REACH, LONG_REACH = 0.5, 2.0
+# Sets with which all that share an n-gram are compared first.
+PIVOTS = 16
 
 
 def required(size: np.ndarray, percent: int) -> np.ndarray:
@@ -31,9 +35,20 @@ def required(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-size * percent // 100)
 
 
-def head_overlap(size: np.ndarray, percent: int) -> np.ndarray:
-    """N-grams that the heads of two matching sets share, if the smaller has this size."""
-    return np.minimum((size - required(size, percent) + 1) // 2 + 1, required(size, percent))
+def head_overlap(size: np.ndarray, percent: int, reach: float) -> np.ndarray:
+    """N-grams that the heads of two matching sets share, if the smaller has this size.
+
+    A head is that long and longer by as many n-grams as the set may have that its match lacks.
+    ``reach`` sets the length, as a multiple of these.
+    """
+    lacking = size - required(size, percent)
+    return np.minimum(np.ceil(lacking * reach).astype(np.int64) + 1, required(size, percent))
+
+
+def head_lengths(size: np.ndarray, percent: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Length of each set's head, and n-grams that it shares with the head of any match, at least."""
+    return (size - required(size, percent) + head_overlap(size, percent, reach),
+            head_overlap(required(size, percent), percent, reach))
 
 
 def set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -58,20 +73,22 @@ def heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for first, data, rows in text_slices(batch.column("text")):
                 hashes, at = shingle_sets(data, rows, size)
                 n = np.diff(at)
-                length = n - required(n, percent) + head_overlap(n, percent)
-                own = length - head_overlap(required(n, percent), percent)
+                length, shared = head_lengths(n, percent, SHORT_REACH)
                 place = np.arange(len(hashes)) - np.repeat(at[:-1], n)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(n)), pa.array(set_ids(hashes, at)), pa.array(n, pa.int32()),
-                     pa.array(own, pa.int32()),
+                     pa.array(length - shared, pa.int32()),
                      lists(hashes[place < np.repeat(length, n)], np.concatenate(([0], np.cumsum(length))))],
                     ["doc_id", "id", "n", "own", "head"])
 
     return docs.mapInArrow(read, f"doc_id {id_type}, id long, n int, own int, head array<long>")
 
 
-def ngram_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``id, n, bits, shingles``: each document's whole set, and whether each range holds an odd number of it."""
+def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, n, length, shared, bits, shingles``: each document's whole set, in the order of hashes.
+
+    ``bits`` tell whether each range of hashes holds an odd number of the set.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,39 +97,40 @@ def ngram_sets(docs: DataFrame, size: int) -> DataFrame:
                 n = np.diff(at)
                 cell = np.repeat(np.arange(len(n)), n) * BITMAP_BITS + (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
                 odd = np.bincount(cell, minlength=len(n) * BITMAP_BITS).astype(np.uint8) & 1
-                bits = np.packbits(odd).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(hashes, at)), pa.array(n, pa.int32()),
-                     lists(bits, np.arange(len(n) + 1) * (BITMAP_BITS // 64)), lists(hashes, at)],
-                    ["id", "n", "bits", "shingles"])
+                    [pa.array(set_ids(hashes, at)), *[pa.array(x, pa.int32()) for x in (n, *head_lengths(n, percent, LONG_REACH))],
+                     lists(np.packbits(odd).view(np.int64), np.arange(len(n) + 1) * (BITMAP_BITS // 64)), lists(hashes, at)],
+                    ["id", "n", "length", "shared", "bits", "shingles"])
+
+    return docs.mapInArrow(read, "id long, n int, length int, shared int, bits array<long>, shingles array<long>")
+
 
-    return docs.mapInArrow(read, "id long, n int, bits array<long>, shingles array<long>")
+FIELDS = ("own", "id", "n", "length", "shared", "place", "bits")
 
 
-def rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """``token, id, n, bits, place``: the n-grams on which sets must meet, and their places by rarity.
+def rarest(sets: DataFrame) -> DataFrame:
+    """``token`` and ``FIELDS``: the n-grams of each head on which matches must meet, placed by rarity.
 
-    N-grams that no other set has come first.  They lead nowhere, but they use up places.
+    N-grams that no other head has come first; there are ``own`` of them.  They lead nowhere, but they
+    use up places.
     """
-    tokens = sets.select("id", "n", F.explode("shingles").alias("token"))
+    tokens = sets.select("id", F.explode(F.slice("shingles", F.lit(1), F.col("length"))).alias("token"))
     holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
     of_set = Window.partitionBy("id")
-    own = F.col("n") - F.count(F.lit(1)).over(of_set)
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    placed = tokens.join(holders, "token").select(
-        "token", "id", "n", (own + F.row_number().over(of_set.orderBy("holders", "token"))).alias("place")).filter(
-        F.col("place") <= first)
-    return placed.join(sets.select("id", "bits"), "id")
+    ranked = tokens.join(holders, "token").select(
+        "token", "id", F.row_number().over(of_set.orderBy("holders", "token")).alias("place"), F.count(F.lit(1)).over(of_set).alias("held"))
+    return ranked.join(sets.drop("shingles"), "id").withColumn("own", F.col("length") - F.col("held")).withColumn(
+        "place", F.col("own") + F.col("place")).filter(F.col("place") <= F.col("length") - F.col("shared") + 1).select("token", *FIELDS)
 
 
 def may_match(percent: int) -> Column:
     """Whether rows ``*_a`` and ``*_b`` of one n-gram can belong to sets that reach the similarity."""
     both = F.col("n_a") + F.col("n_b")
     length = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    # All n-grams before the shared one, and all behind it, as far as both sets have them.
-    most = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    position = most * (100 + percent) >= both * percent
-    # Each differing bit is an n-gram that one of the sets lacks.
+    # All n-grams of the heads before the common one, and all behind it, as far as both have them.
+    behind = F.least(F.col("length_a") - F.col("place_a"), F.col("length_b") - F.col("place_b"))
+    position = F.least("place_a", "place_b") + behind >= F.greatest("shared_a", "shared_b")
+    # Each differing bit is an n-gram that one of the sets lacks, wherever it stands.
     lacking = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP_BITS // 64))
     suffix = (both - lacking) * (100 + percent) >= both * 2 * percent
     return length & position & suffix
@@ -121,25 +139,26 @@ def may_match(percent: int) -> Column:
 def matches(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all sets which matches connect.
 
-    Sets that share a rare n-gram are first compared with one of them.  Where that leaves them in
-    different groups, pairs across the groups are compared too, except those tried before.
+    Sets that share a rare n-gram are first compared with those few of them that have the fewest n-grams
+    of their own, as the original has among its altered copies.  Where more sets share one and that
+    leaves them in different groups, pairs across the groups are compared too, except those tried before.
     """
-    prefix = stored(rarest(sets, percent), "rare-ngrams")
+    prefix = stored(rarest(sets), "rare-ngrams")
     sets = sets.select(F.col("id").alias("doc_id"), "shingles")
-    fields = ["id", "n", "place", "bits"]
-    pivots = prefix.groupBy("token").agg(F.min(F.struct(*fields)).alias("p")).select(
-        "token", *[F.col("p")[c].alias(f"{c}_a") for c in fields])
-    members = prefix.select("token", *[F.col(c).alias(f"{c}_b") for c in fields])
-    tried = stored(members.join(pivots, "token").filter((F.col("id_a") < F.col("id_b")) & may_match(percent)).select(
-        F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "ngram-pairs")
+    pair = [F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")]
+    pivots = prefix.withColumn("nth", F.row_number().over(Window.partitionBy("token").orderBy("own", "id"))).filter(
+        F.col("nth") <= PIVOTS).select("token", *[F.col(c).alias(f"{c}_a") for c in FIELDS])
+    members = prefix.select("token", *[F.col(c).alias(f"{c}_b") for c in FIELDS])
+    tried = stored(members.join(pivots, "token").filter((F.col("id_a") != F.col("id_b")) & may_match(percent)).select(
+        *pair).distinct(), "ngram-pairs")
     found = stored(similar(tried, sets, percent), "ngram-links")
     groups = stored(connected_components(found), "ngram-groups")
     labelled = prefix.join(groups, prefix["id"] == groups["node"], "left").withColumn(
         "label", F.coalesce("component", "id")).drop("node", "component")
-    mixed_tokens = labelled.groupBy("token").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).filter("lo < hi")
-    open_rows = stored(labelled.join(mixed_tokens.select("token"), "token"), "open-ngrams")
-    pairs = pairs_within(open_rows, "token", "id", (F.col("label_a") < F.col("label_b")) & may_match(percent)).select(
-        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    unsettled = labelled.groupBy("token").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias(
+        "holders")).filter((F.col("lo") < F.col("hi")) & (F.col("holders") > PIVOTS))
+    open_rows = stored(labelled.join(unsettled.select("token"), "token"), "open-ngrams")
+    pairs = pairs_within(open_rows, "token", "id", (F.col("label_a") < F.col("label_b")) & may_match(percent)).select(*pair).distinct()
     further = similar(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further)
 
@@ -161,8 +180,8 @@ def ngram_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = rows.filter("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
     close = stored(classes.join(single, "id", "left").filter("coalesce(single, 0) <= own").select("id", "doc_id"), "close-texts")
     # Equal texts may come from rows without an id.
-    held = texts.join(close.select("doc_id").distinct(), texts["doc_id"].eqNullSafe(close["doc_id"]), "left_semi")
-    sets = stored(ngram_sets(held, words).join(close.select("id"), "id").dropDuplicates(["id"]), "ngram-sets")
+    held = texts.join(close, texts["doc_id"].eqNullSafe(close["doc_id"]), "left_semi")
+    sets = stored(ngram_sets(held, words, percent).join(close.select("id"), "id").dropDuplicates(["id"]), "ngram-sets")
     groups = connected_components(matches(sets, percent))
     named = rows.select("doc_id", "id", "n").join(groups, rows["id"] == groups["node"], "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("label"))
