@@ -15,12 +15,22 @@ ADDRESS_COLUMNS = ["user_id", "address_no", "recipient", "address", "recipient_p
 
 # ---- sign-ups and logins -------------------------------------------------------------------
 
+def without_passwords(requests: DataFrame) -> DataFrame:
+    """Replace plain passwords by their digests and by what the checks ask about them."""
+    if "password" not in requests.columns:
+        return requests
+    return requests.withColumns({
+        "password_digest": bf.password_digest("password"), "no_password": bf.empty("password"),
+        "weak_password": ~bf.strong_password("password"), "repeated_password": bf.matches("password", bf.REPEATED_CHAR_PATTERN),
+    }).drop("password")
+
+
 def signup_checks():
     return [
         (bf.empty("email"), "missing_email"),
         (~bf.matches("email", bf.EMAIL_PATTERN), "bad_email"),
-        (~bf.strong_password("password"), "weak_password"),
-        (bf.matches("password", bf.REPEATED_CHAR_PATTERN), "repeated_password"),
+        (F.col("weak_password"), "weak_password"),
+        (F.col("repeated_password"), "repeated_password"),
         (~bf.matches("user_name", bf.HANGUL_NAME_PATTERN), "bad_name"),
         (~bf.matches("phone", bf.PHONE_PATTERN), "bad_phone"),
     ]
@@ -29,7 +39,7 @@ def signup_checks():
 def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Validate sign-ups; the first valid one per e-mail (ignoring case and trailing spaces) wins,
     unless an account already has it.  Accepted rows get a digest and a new user id."""
-    judged = signups.withColumn("_pre", bf.classify(signup_checks(), otherwise=F.lit(None).cast("string")))
+    judged = without_passwords(signups).withColumn("_pre", bf.classify(signup_checks(), otherwise=F.lit(None).cast("string")))
     judged = judged.withColumn("_key", bf.email_key("email"))
     taken = users.select(bf.email_key("email").alias("_key")).distinct()
     firsts = judged.filter(F.col("_pre").isNull()).join(taken, "_key", "left_anti").groupBy("_key").agg(
@@ -41,7 +51,7 @@ def signup_outcomes(signups: DataFrame, users: DataFrame) -> DataFrame:
     ok = F.col("status") == "ok"
     judged = j.withColumn("status", status)
     return assign_ids(judged, ok, base, "user_id").select(
-        "seq", "status", "email", F.when(ok, bf.password_digest("password")).alias("password_hash"), "user_id",
+        "seq", "status", "email", F.when(ok, F.col("password_digest")).alias("password_hash"), "user_id",
         "user_name", "phone",
     )
 
@@ -50,16 +60,22 @@ def apply_signups(users: DataFrame, outcomes: DataFrame) -> DataFrame:
     return users.unionByName(outcomes.filter(F.col("status") == "ok").select(*users.columns))
 
 
-def login_outcomes(attempts: DataFrame, users: DataFrame) -> DataFrame:
-    accounts = users.groupBy(bf.email_key("email").alias("_key")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("user_id").alias("_uid"), F.min("password_hash").alias("_hash"))
-    j = attempts.withColumn("_key", bf.email_key("email")).join(accounts, "_key", "left")
+def login_outcomes(attempts: DataFrame, users: DataFrame, signups: DataFrame | None = None) -> DataFrame:
+    """Decide every login; with ``signups``, outcomes of the same log, a login also knows earlier ones."""
+    accounts = users.select(bf.email_key("email").alias("_key"), "user_id", "password_hash", F.lit(None).cast("long").alias("_since"))
+    if signups is not None:
+        accounts = accounts.unionByName(signups.filter("status = 'ok'").select(
+            bf.email_key("email").alias("_key"), "user_id", "password_hash", F.col("seq").alias("_since")))
+    # An e-mail that an account has can't sign up again, so all accounts of an e-mail are equally old.
+    accounts = accounts.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("user_id").alias("_uid"), F.min("password_hash").alias("_hash"), F.min("_since").alias("_since"))
+    j = without_passwords(attempts).withColumn("_key", bf.email_key("email")).join(accounts, "_key", "left")
     status = bf.classify([
         (bf.empty("email"), "missing_email"),
-        (bf.empty("password"), "missing_password"),
-        (F.col("_n").isNull(), "unknown_email"),
+        (F.col("no_password"), "missing_password"),
+        (F.col("_n").isNull() | F.coalesce(F.col("_since") > F.col("seq"), F.lit(False)), "unknown_email"),
         (F.col("_n") > 1, "ambiguous_email"),
-        (bf.password_digest("password") != F.col("_hash"), "wrong_password"),
+        (F.col("password_digest") != F.col("_hash"), "wrong_password"),
     ])
     return j.select("seq", status.alias("status"), F.when(status == "ok", F.col("_uid")).alias("user_id"))
 

@@ -49,7 +49,7 @@ def cancel_outcomes(cancels: DataFrame, order_lines: DataFrame, products: DataFr
                     F.col("res_color_id").alias("match_color_id"), F.col("res_size_id").alias("match_size_id"))
 
 
-def _match_keys(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def match_keys(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with the options their product's level matches on (unused ones NULL)."""
     lv = products.select("product_id", "option_level")
     return order_lines.join(lv, "product_id", "left").withColumn(
@@ -62,7 +62,7 @@ MATCH = ["user_id", "product_id", "match_color_id", "match_size_id"]
 
 def cancel_matches(outcomes: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines matched by each command: counted per match key first, so no command-line pairs."""
-    per_key = _match_keys(order_lines, products).groupBy(*MATCH).agg(F.count(F.lit(1)).alias("lines_matched"))
+    per_key = match_keys(order_lines, products).groupBy(*MATCH).agg(F.count(F.lit(1)).alias("lines_matched"))
     j = null_safe_join(outcomes, per_key, MATCH, "left")
     matched = F.when(F.col("status") == "ok", F.coalesce("lines_matched", F.lit(0))).otherwise(F.lit(0))
     return j.select("seq", "status", "user_id", "product_id", "color_id", "size_id",
@@ -72,7 +72,7 @@ def cancel_matches(outcomes: DataFrame, order_lines: DataFrame, products: DataFr
 def apply_cancels(order_lines: DataFrame, outcomes: DataFrame, products: DataFrame) -> DataFrame:
     """Soft-delete every line whose match key some successful command names."""
     keys = outcomes.filter(F.col("status") == "ok").select(*MATCH).distinct().withColumn("_hit", F.lit(True))
-    j = null_safe_join(_match_keys(order_lines, products), keys, MATCH, "left")
+    j = null_safe_join(match_keys(order_lines, products), keys, MATCH, "left")
     return j.withColumn("is_deleted", F.col("is_deleted") | F.coalesce("_hit", F.lit(False))).select(
         *order_lines.columns)
 
@@ -233,15 +233,20 @@ def flow_payments(payments: DataFrame, flow: DataFrame) -> DataFrame:
     return kept_initial.unionByName(staged.select(*payments.columns))
 
 
-def flow_order_lines(payments: DataFrame, flow: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Order lines the flow's confirmations create, numbered like :func:`confirmed_order_lines`."""
+def flow_confirmed(payments: DataFrame, flow: DataFrame) -> DataFrame:
+    """Staged lines that the flow's confirmations move into orders, with the command's ``seq`` and ``ts``."""
     first = flow.filter(F.col("first_release").isNotNull()).select(
         "user_id", F.col("first_release")).distinct()
     initial = payments.join(first, "user_id").filter(F.col("first_release.kind") == "payment_confirm").select(
         *payments.columns, F.col("first_release.seq").alias("seq"), F.col("first_release.ts").alias("ts"))
     staged = flow.filter(F.col("taken_by").isNotNull() & (F.col("taken_by.kind") == "payment_confirm")).select(
         *payments.columns, F.col("taken_by.seq").alias("seq"), F.col("taken_by.ts").alias("ts"))
-    moved = initial.unionByName(staged)
+    return initial.unionByName(staged)
+
+
+def flow_order_lines(payments: DataFrame, flow: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Order lines the flow's confirmations create, numbered like :func:`confirmed_order_lines`."""
+    moved = flow_confirmed(payments, flow)
     base = scalar(order_lines, F.max("order_id"), 0) + 1
     releases = moved.select("seq", "ts").distinct().withColumn("user_id", F.lit(None).cast("long"))
     numbered = number_lines(moved, releases, base, ["payment_id"], join_on="seq")

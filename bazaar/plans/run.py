@@ -22,7 +22,8 @@ class Run:
         path = write_table(df, f"{self.dir}/{name}.{'parquet' if fmt == 'parquet' else fmt}", fmt, partition_by)
         self.paths[name] = path
         if fmt == "parquet":
-            return self.spark.read.parquet(path)
+            # The known schema spares a job that reads it from the files.
+            return self.spark.read.schema(df.schema).parquet(path)
         return df
 
     def commit(self) -> str:

@@ -11,6 +11,7 @@ from ..operators import cart as cart_ops
 from ..operators import reviews as review_ops
 from ..operators import search as search_ops
 from ..operators import wishes as wish_ops
+from ..operators.accounts import without_passwords
 from ..schemas import KNOWN_KINDS, REQUESTS
 from ..sources import is_directory, new_run_dir, read_table, table_path
 from ..sources.requests import check_files
@@ -50,7 +51,7 @@ class Versions:
     def write(self, table: str, df: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.path(table)}/v={batch_id}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def previous(self, table: str, batch_id: int, base: DataFrame | None) -> DataFrame | None:
         """The table as the batch before left it, ``base`` for the first batch.
@@ -260,12 +261,13 @@ def stream_wish_toggles(spark: SparkSession, root: str, state: str | None = None
 
 def stream_commands(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every state table kept current from the whole log: each micro-batch goes through the
-    daily batch's operators, starting from the tables the previous batch left."""
-    from ..plans.daily import STATE_TABLES, apply_log
+    """Every state table kept current from the whole log, in one order across kinds: each micro-batch
+    is applied as by the daily batch, starting from the tables the previous batch left."""
+    from ..plans.daily import STATE_TABLES, apply_log, given_ids
 
     state, source, versions = _setup(spark, root, state, source, "stream_commands")
     base = {n: read_table(spark, root, n) for n in STATE_TABLES}
+    base["given_ids"] = given_ids(base)
 
     def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
         nxt, outcomes = apply_log(spark, tables, cmds, save=lambda n, d: save(f"steps/{n}", d))
@@ -273,10 +275,10 @@ def stream_commands(spark: SparkSession, root: str, state: str | None = None, so
         return nxt
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        apply_in_order(versions, df, batch_id, base, apply)
+        apply_in_order(versions, without_passwords(df), batch_id, base, apply)
 
     columns = tuple(f for f in REQUESTS.fieldNames() if f not in ("seq", "ts", "kind"))
     _run(request_stream(spark, source, KNOWN_KINDS, columns, max_files_per_trigger), state, batch,
          "stream_commands")
-    empty = spark.createDataFrame([], "seq long, kind string, status string")
+    empty = spark.createDataFrame([], "seq long, kind string, user_id long, status string, lines long")
     return versions.newest_per_seq("outcomes", empty)
