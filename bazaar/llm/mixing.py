@@ -112,9 +112,12 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   source_col: str = "source", seed: int = 17, **options) -> DataFrame:
-    """The rows of ``docs`` in training order, each as often as the mix takes it."""
+    """The rows of ``docs`` in training order, each as often as the mix takes it.
+
+    Rows that are equal in id and text take the same places.  Null texts have no words and are left out.
+    """
     plan = mix_plan(docs, id_col, text_col, source_col, seed, **options).filter("taken > 0").groupBy("doc_id", "draw").agg(
-        F.first("positions").alias("__positions"))
+        F.min("positions").alias("__positions"))
     plan = plan.select(F.col("doc_id").alias("__id"), F.col("draw").alias("__draw"), "__positions")
     keyed = docs.withColumn("__hash", F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)))
     joined = keyed.join(plan, keyed[id_col].eqNullSafe(plan["__id"]) & (keyed["__hash"] == plan["__draw"]))
