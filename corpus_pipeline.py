@@ -1,7 +1,7 @@
 """A training corpus from raw documents: clean, de-duplicate, mix and tokenise.
 
 ``STAGES`` lists the steps in order.  Each takes the session, the documents that the step before
-kept and the folder of the tables, and returns the documents it keeps; the last one adds token ids.
+kept and the folder of the tables, and returns the documents it keeps; the last one adds token ids and training positions.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.llm import bpe, exact_dedup, minhash_dedup, mixing, toxicity
-from bazaar.llm.storage import stored
+from bazaar.llm.storage import stored, with_stored_order
 from bazaar.sources.tables import table_path
 
 
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their token ids."""
-    return bpe.encode_documents(docs, bpe.read_rank_file())
+    """Documents with their token ids and their place in training, which is the order they are stored in."""
+    return bpe.encode_documents(with_stored_order(docs, "training_position"), bpe.read_rank_file())
 
 
 STAGES = [
