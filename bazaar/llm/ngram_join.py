@@ -136,6 +136,13 @@ def may_match(percent: int) -> Column:
     return length & position & suffix
 
 
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets reach the similarity; only sets in a pair are moved."""
+    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ngram-asked")
+    held = sets.join(asked, "id", "left_semi").select(F.col("id").alias("doc_id"), "shingles")
+    return similar(pairs, held, percent)
+
+
 def matches(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all sets which matches connect.
 
@@ -144,14 +151,13 @@ def matches(sets: DataFrame, percent: int) -> DataFrame:
     leaves them in different groups, pairs across the groups are compared too, except those tried before.
     """
     prefix = stored(rarest(sets), "rare-ngrams")
-    sets = sets.select(F.col("id").alias("doc_id"), "shingles")
     pair = [F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")]
     pivots = prefix.withColumn("nth", F.row_number().over(Window.partitionBy("token").orderBy("own", "id"))).filter(
         F.col("nth") <= PIVOTS).select("token", *[F.col(c).alias(f"{c}_a") for c in FIELDS])
     members = prefix.select("token", *[F.col(c).alias(f"{c}_b") for c in FIELDS])
     tried = stored(members.join(pivots, "token").filter((F.col("id_a") != F.col("id_b")) & may_match(percent)).select(
         *pair).distinct(), "ngram-pairs")
-    found = stored(similar(tried, sets, percent), "ngram-links")
+    found = stored(confirmed(tried, sets, percent), "ngram-links")
     groups = stored(connected_components(found), "ngram-groups")
     labelled = prefix.join(groups, prefix["id"] == groups["node"], "left").withColumn(
         "label", F.coalesce("component", "id")).drop("node", "component")
@@ -159,7 +165,8 @@ def matches(sets: DataFrame, percent: int) -> DataFrame:
         "holders")).filter((F.col("lo") < F.col("hi")) & (F.col("holders") > PIVOTS))
     open_rows = stored(labelled.join(unsettled.select("token"), "token"), "open-ngrams")
     pairs = pairs_within(open_rows, "token", "id", (F.col("label_a") < F.col("label_b")) & may_match(percent)).select(*pair).distinct()
-    further = similar(pairs.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    untried = stored(pairs.join(tried, ["a", "b"], "left_anti"), "further-pairs")
+    further = confirmed(untried, sets, percent)
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further)
 
 
