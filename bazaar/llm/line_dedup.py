@@ -1,9 +1,10 @@
 """Near-duplicate lines by an exact set-similarity join.
 
-A line's tokens are its runs of five words.  Two sets that reach the similarity must share a token
-among the first few of both in any common order.  A fixed order first leaves out the many lines that
-can't match any other; those left are joined on their rarest tokens, with bounds from set sizes and
-from the place of the shared token, and full sets confirm each match.
+A line's tokens are its runs of five words.  Two sets that reach the similarity share a token among
+the first few of both in any common order.  The order of hashes shows which lines can match any
+other at all; the tokens of those are put in order of rarity and joined on the rarest, sizes and the
+place of the shared token rule out most pairs, and full sets confirm the rest.  Of each class of
+matching lines, the first one stays.
 """
 
 from __future__ import annotations
@@ -12,106 +13,161 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .components import connected_components
-from .minhash_dedup import SHINGLE_WORDS, SIMILARITY_PERCENT, shingle_sets, similar
+from .minhash_dedup import SHINGLE_WORDS, SIMILARITY_PERCENT, shingle_sets
+from .ngram_join import head_lengths, lists, LONG_REACH, matches, required, set_bitmaps, set_ids
 from .storage import stored
-from .words import mixed, text_slices
+from .words import text_slices
 
 NEWLINE = 10
+# Most lines, and tokens on average, of a class that are compared with one of its lines at a time.
+BLOCK_LINES, BLOCK_TOKENS = 200, 200_000
 
 
-def line_tokens(docs: DataFrame, percent: int, part: str) -> DataFrame:
-    """Of every line: its place (``part`` "lines"), first tokens ("first") or all tokens ("all").
+def first_tokens(tokens: np.ndarray, at: np.ndarray, ids: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens on which the lines of a slice must meet their matches, where each line's begin, and
+    whether a line meets another one within the slice.
 
-    A line's ``id`` is a fingerprint of its set; lines without words are left out.
+    Only one line of the slice keeps a token, so a frequent line or token gives few rows.
     """
-    schema = {"lines": "doc_id long, line int, id long, n int", "first": "id long, token long",
-              "all": "id long, shingles array<long>"}[part]
+    size = np.diff(at)
+    once = np.zeros(len(ids), bool)
+    once[np.unique(ids, return_index=True)[1]] = True
+    owner = np.repeat(np.arange(len(ids)), size)
+    place = np.arange(len(tokens)) - at[owner]
+    used = np.flatnonzero((place <= (size - required(size, percent))[owner]) & once[owner])
+    used = used[np.argsort(tokens[used], kind="stable")]
+    new = np.ones(len(used), bool)
+    new[1:] = tokens[used[1:]] != tokens[used[:-1]]
+    holders = np.diff(np.append(np.flatnonzero(new), len(used)))
+    meets = np.zeros(len(ids), bool)
+    meets[owner[used[np.repeat(holders > 1, holders)]]] = True
+    kept = np.sort(used[new])
+    return tokens[kept], np.searchsorted(owner[kept], np.arange(len(ids) + 1)), meets
+
+
+def lines_of(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, line, id, meets, first``: every line with words, with a fingerprint of its set."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, rows in text_slices(batch.column("text")):
+            for start, data, rows in text_slices(batch.column("text")):
                 breaks = np.flatnonzero(data == NEWLINE) + 1
                 bounds = np.union1d(rows, breaks)
                 tokens, at = shingle_sets(data, bounds, SHINGLE_WORDS)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(tokens))))
-                ids, size = (sums[at[1:]] - sums[at[:-1]]).view(np.int64), np.diff(at)
-                some = size > 0
-                if part == "lines":
-                    row = np.searchsorted(rows, bounds[:-1], "right") - 1
-                    number = np.searchsorted(breaks, bounds[:-1], "right") - np.searchsorted(breaks, rows[row], "right")
-                    owner = batch.column("doc_id").slice(first, len(rows) - 1).take(pa.array(row[some]))
-                    columns = [owner, pa.array(number[some], pa.int32()), pa.array(ids[some]), pa.array(size[some], pa.int32())]
-                elif part == "first":
-                    place = np.arange(len(tokens)) - np.repeat(at[:-1], size)
-                    near = place <= np.repeat(size - -(-size * percent // 100), size)
-                    columns = [pa.array(np.repeat(ids, size)[near]), pa.array(tokens[near].view(np.int64))]
-                else:
-                    columns = [pa.array(ids), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens.view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
-
-    return docs.mapInArrow(read, schema)
-
-
-def rare_token_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets with different labels that the prefix, size and place rules let pass."""
-    tokens = stored(sets.join(labels, "doc_id").select(
-        "doc_id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("token")), "line-tokens")
-    holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders"))
-    by_rarity = Window.partitionBy("doc_id").orderBy("holders", "token")
-    rarest = stored(tokens.join(holders, "token").withColumn("place", F.row_number().over(by_rarity)).filter(
-        (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("holders") > 1)).drop("holders"),
-        "rare-tokens")
-    a, b = (rarest.select("token", *[F.col(c).alias(f"{c}_{side}") for c in rarest.columns if c != "token"]) for side in "ab")
-    most = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return a.join(b, (a["token"] == b["token"]) & (F.col("label_a") < F.col("label_b")) & near &
-                  (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)).select(
-        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+                some = np.flatnonzero(np.diff(at) > 0)
+                begins = bounds[some]
+                row = np.searchsorted(rows, begins, "right") - 1
+                number = np.searchsorted(breaks, begins, "right") - np.searchsorted(breaks, rows[row], "right")
+                at = np.append(at[some], len(tokens))
+                ids = set_ids(tokens, at)
+                first, first_at, meets = first_tokens(tokens, at, ids, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(start, len(rows) - 1).take(pa.array(row)), pa.array(number, pa.int32()),
+                     pa.array(ids), pa.array(meets), lists(first, first_at)], ["doc_id", "line", "id", "meets", "first"])
+
+    return docs.mapInArrow(read, f"doc_id {id_type}, line int, id long, meets boolean, first array<long>")
+
+
+def lines_that_meet(lines: DataFrame) -> DataFrame:
+    """``id`` of each set that shares one of its first tokens with another set."""
+    # Partitioned once, for the tokens' range of ids and for the rows that it selects.
+    held = lines.select("id", F.explode("first").alias("token")).repartition("token")
+    shared = held.groupBy("token").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("token")
+    return held.join(shared.hint("merge"), "token").select("id").unionByName(lines.filter("meets").select("id")).distinct()
+
+
+def line_sets(docs: DataFrame, lines: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
+    """``id, n, length, shared, bits, shingles`` of the sets in ``ids``, each read from one document."""
+    asked = lines.join(ids, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(
+        F.collect_list("id").alias("asked"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, data, rows in text_slices(batch.column("text")):
+                tokens, at = shingle_sets(data, np.union1d(rows, np.flatnonzero(data == NEWLINE) + 1), SHINGLE_WORDS)
+                ids, n = set_ids(tokens, at), np.diff(at)
+                wanted = np.isin(ids, batch.column("asked").slice(start, len(rows) - 1).flatten().to_numpy()) & (n > 0)
+                once = np.zeros(len(ids), bool)
+                once[np.unique(ids, return_index=True)[1]] = True
+                wanted &= once
+                tokens, ids, n = tokens[np.repeat(wanted, n)], ids[wanted], n[wanted]
+                at = np.concatenate(([0], np.cumsum(n)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), *[pa.array(x, pa.int32()) for x in (n, *head_lengths(n, percent, LONG_REACH))],
+                     set_bitmaps(tokens, at), lists(tokens, at)], ["id", "n", "length", "shared", "bits", "shingles"])
+
+    return docs.join(asked, "doc_id").select("text", "asked").mapInArrow(
+        read, "id long, n int, length int, shared int, bits array<long>, shingles array<long>").dropDuplicates(["id"])
+
+
+def link_counts(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``id, n_links``: how many other sets of its class each set matches.
+
+    Each set is compared with blocks of its class and gives one row for each block, so a large class is
+    spread over many tasks and its pairs are never written.
+    """
+    sizes = classes.join(sets.select("id", "n"), classes["node"] == sets["id"]).groupBy("component").agg(
+        F.count(F.lit(1)).alias("members"), F.ceil(F.greatest(
+            F.count(F.lit(1)) / BLOCK_LINES, F.sum("n") / BLOCK_TOKENS)).cast("int").alias("blocks"))
+    named = stored(classes.join(sizes, "component").withColumnRenamed("node", "id"), "line-classes")
+    rows = named.filter("members > 2").join(sets.select("id", "shingles"), "id")
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).groupBy("component", "block").agg(
+        F.collect_list(F.struct("id", "shingles")).alias("others"))
+    each = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def match(other):
+        a, b = F.size("shingles"), F.size(other["shingles"])
+        near = (other["id"] != F.col("id")) & (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
+        return near & (F.size(F.array_intersect("shingles", other["shingles"])) * (100 + percent) >= (a + b) * percent)
+
+    counted = each.join(blocks, ["component", "block"]).select("id", F.size(F.filter("others", match)).alias("n"))
+    # Two sets in a class of their own match each other.
+    return counted.groupBy("id").agg(F.sum("n").alias("n_links")).unionByName(
+        named.filter("members = 2").select("id", F.lit(1).cast("long").alias("n_links")))
 
 
 def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Every line with words: ``doc_id, line, class_id, n_links, removed``.
 
-    Lines count from 0.  Lines in one class are joined by matches; ``n_links`` counts the matches
-    found with other texts.  All but a class's first line, by document id and place, are removed.
-    Null and empty texts have no lines.  Rows with a null id are left out.
+    Lines count from 0.  Lines in one class are joined by matches; ``n_links`` counts the different
+    sets of tokens that a line's own set matches, however many lines hold them.  All but a class's
+    first line, by document id and place, are removed.  Null and empty texts have no lines.  Rows with
+    a null id are left out.  Rows that share an id and repeat a line count it as one place.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id IS NOT NULL")
-    lines = stored(line_tokens(texts, percent, "lines"), "lines")
-    first = line_tokens(texts, percent, "first")
-    shared = stored(first.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("hi")).filter("a < hi").select(
-        "token", "a"), "shared-tokens")
-    # Most matches show against one line of those that share a token.
-    candidates = stored(first.join(shared, "token").select("a", F.col("id").alias("b")).distinct(), "line-candidates")
-    ids = candidates.select(F.col("b").alias("id")).distinct()
-    holders = lines.join(ids, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = stored(line_tokens(texts.join(holders, "doc_id"), percent, "all").join(ids, "id").dropDuplicates(["id"]).select(
-        F.col("id").alias("doc_id"), "shingles"), "line-sets")
-    pivots = similar(candidates.filter("a <> b"), sets, percent)
-    found = stored(pivots, "line-matches")
-    both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.min("b").alias("low"))
-    labels = sets.join(low, sets["doc_id"] == low["a"], "left").select("doc_id", F.least("low", "doc_id").alias("label"))
-    links = stored(found.unionByName(similar(rare_token_pairs(sets, labels, percent), sets, percent)), "line-links")
-    classes = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    named = classes.join(degree, classes["node"] == degree["id"], "left").select("node", "component", "n_links")
-    placed = stored(lines.join(named, lines["id"] == named["node"], "left").select(
-        "doc_id", "line", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "placed")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id IS NOT NULL")
+    lines = stored(lines_of(texts, percent), "lines")
+    sets = stored(line_sets(texts, lines, stored(lines_that_meet(lines), "lines-that-meet"), percent), "line-sets")
+    classes = stored(connected_components(matches(sets, percent)), "line-groups")
+    degree = link_counts(sets, classes, percent)
+    named = stored(classes.join(degree, classes["node"] == degree["id"]).select("node", "component", "n_links"), "line-links")
+    placed = lines.join(named, lines["id"] == named["node"], "left").select(
+        "doc_id", "line", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    placed = stored(placed, "placed-lines")
     firsts = placed.groupBy("class_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     return placed.join(firsts, "class_id").select("doc_id", "line", "class_id", "n_links", (
         F.struct("doc_id", "line") != F.col("first")).alias("removed"))
 
 
 def documents_line_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """For each document with lines: how many there are, which are removed, and their matches."""
-    lines = near_duplicate_lines(spark.read.parquet(table_path(root, "documents")))
-    return lines.groupBy("doc_id").agg(
+    """For each document: how many lines it has, their matches, and the lines that go or have matches.
+
+    A class's first line is in ``kept_lines`` of its document if it has matches, and the others are in
+    ``removed_lines``, each with the id of the class.  Documents without lines have none of them.
+    """
+    docs = spark.read.parquet(table_path(root, "documents"))
+    listed = F.struct("line", "class_id")
+    lines = near_duplicate_lines(docs).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("n_links").alias("n_links"),
-        F.array_sort(F.collect_list(F.when(F.col("removed"), F.struct("line", "class_id")))).alias("removed_lines"))
+        F.array_sort(F.collect_list(F.when(F.col("removed"), listed))).alias("removed_lines"),
+        F.array_sort(F.collect_list(F.when(~F.col("removed") & (F.col("n_links") > 0), listed))).alias("kept_lines"))
+    none = F.array().cast("array<struct<line:int,class_id:bigint>>")
+    return docs.select("doc_id").distinct().join(lines, "doc_id", "left").select(
+        "doc_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_lines", "n_links")],
+        *[F.coalesce(c, none).alias(c) for c in ("removed_lines", "kept_lines")])

@@ -61,6 +61,14 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def set_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, whether each range of hashes holds an odd number of it, one bit each."""
+    n = np.diff(bounds)
+    cell = np.repeat(np.arange(len(n)), n) * BITMAP_BITS + (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
+    odd = np.bincount(cell, minlength=len(n) * BITMAP_BITS).astype(np.uint8) & 1
+    return lists(np.packbits(odd).view(np.int64), np.arange(len(n) + 1) * (BITMAP_BITS // 64))
+
+
 def heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, id, n, own, head``: fingerprint and size of each document's set, and its first hashes.
 
@@ -95,11 +103,9 @@ def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for _, data, rows in text_slices(batch.column("text")):
                 hashes, at = shingle_sets(data, rows, size)
                 n = np.diff(at)
-                cell = np.repeat(np.arange(len(n)), n) * BITMAP_BITS + (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
-                odd = np.bincount(cell, minlength=len(n) * BITMAP_BITS).astype(np.uint8) & 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(set_ids(hashes, at)), *[pa.array(x, pa.int32()) for x in (n, *head_lengths(n, percent, LONG_REACH))],
-                     lists(np.packbits(odd).view(np.int64), np.arange(len(n) + 1) * (BITMAP_BITS // 64)), lists(hashes, at)],
+                     set_bitmaps(hashes, at), lists(hashes, at)],
                     ["id", "n", "length", "shared", "bits", "shingles"])
 
     return docs.mapInArrow(read, "id long, n int, length int, shared int, bits array<long>, shingles array<long>")
