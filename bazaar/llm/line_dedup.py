@@ -19,39 +19,41 @@ from pyspark.sql import functions as F
 from ..sources.tables import table_path
 from .components import connected_components
 from .minhash_dedup import SHINGLE_WORDS, SIMILARITY_PERCENT, shingle_sets
-from .ngram_join import head_lengths, lists, LONG_REACH, matches, required, set_bitmaps, set_ids
+from .ngram_join import head_lengths, lists, LONG_REACH, matches, set_bitmaps, set_ids
 from .storage import stored
 from .words import text_slices
 
 NEWLINE = 10
+# Length of the heads that tell which lines can match any.
+SHORT_REACH = 0.15
 # Most lines, and tokens on average, of a class that are compared with one of its lines at a time.
 BLOCK_LINES, BLOCK_TOKENS = 200, 200_000
 
 
-def first_tokens(tokens: np.ndarray, at: np.ndarray, ids: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens on which the lines of a slice must meet their matches, where each line's begin, and
-    whether a line meets another one within the slice.
+def first_tokens(tokens: np.ndarray, at: np.ndarray, ids: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens that lead the lines of a slice, where each line's begin, and how many more each line shares.
 
-    Only one line of the slice keeps a token, so a frequent line or token gives few rows.
+    At most two lines of the slice keep a token, so a frequent line or token gives few rows.  The other
+    lines that have it are known to share it.
     """
-    size = np.diff(at)
     once = np.zeros(len(ids), bool)
     once[np.unique(ids, return_index=True)[1]] = True
-    owner = np.repeat(np.arange(len(ids)), size)
-    place = np.arange(len(tokens)) - at[owner]
-    used = np.flatnonzero((place <= (size - required(size, percent))[owner]) & once[owner])
+    owner = np.repeat(np.arange(len(ids)), np.diff(at))
+    used = np.flatnonzero((np.arange(len(tokens)) - at[owner] < length[owner]) & once[owner])
     used = used[np.argsort(tokens[used], kind="stable")]
-    new = np.ones(len(used), bool)
-    new[1:] = tokens[used[1:]] != tokens[used[:-1]]
-    holders = np.diff(np.append(np.flatnonzero(new), len(used)))
-    meets = np.zeros(len(ids), bool)
-    meets[owner[used[np.repeat(holders > 1, holders)]]] = True
-    kept = np.sort(used[new])
-    return tokens[kept], np.searchsorted(owner[kept], np.arange(len(ids) + 1)), meets
+    new = np.ones(len(used) + 1, bool)
+    new[1:-1] = tokens[used[1:]] != tokens[used[:-1]]
+    end = new[:-1] | new[1:]
+    more = np.bincount(owner[used[~end]], minlength=len(ids))
+    kept = np.sort(used[end])
+    return tokens[kept], np.searchsorted(owner[kept], np.arange(len(ids) + 1)), more
 
 
 def lines_of(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, line, id, meets, first``: every line with words, with a fingerprint of its set."""
+    """``doc_id, line, id, needed, more, first``: every line with words, with a fingerprint of its set.
+
+    A line matches none unless it shares ``needed`` of the tokens at its head with other lines.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,25 +68,29 @@ def lines_of(docs: DataFrame, percent: int) -> DataFrame:
                 number = np.searchsorted(breaks, begins, "right") - np.searchsorted(breaks, rows[row], "right")
                 at = np.append(at[some], len(tokens))
                 ids = set_ids(tokens, at)
-                first, first_at, meets = first_tokens(tokens, at, ids, percent)
+                length, needed = head_lengths(np.diff(at), percent, SHORT_REACH)
+                first, first_at, more = first_tokens(tokens, at, ids, length)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, len(rows) - 1).take(pa.array(row)), pa.array(number, pa.int32()),
-                     pa.array(ids), pa.array(meets), lists(first, first_at)], ["doc_id", "line", "id", "meets", "first"])
+                     pa.array(ids), pa.array(needed, pa.int32()), pa.array(more, pa.int32()), lists(first, first_at)],
+                    ["doc_id", "line", "id", "needed", "more", "first"])
 
-    return docs.mapInArrow(read, f"doc_id {id_type}, line int, id long, meets boolean, first array<long>")
+    return docs.mapInArrow(read, f"doc_id {id_type}, line int, id long, needed int, more int, first array<long>")
 
 
-def lines_that_meet(lines: DataFrame) -> DataFrame:
-    """``id`` of each set that shares one of its first tokens with another set."""
-    # Partitioned once, for the tokens' range of ids and for the rows that it selects.
+def shared_tokens(lines: DataFrame) -> DataFrame:
+    """``id, common``: how many of the tokens at a set's head other sets have, at least; none has no row."""
+    # Partitioned once, to find the shared tokens and the sets that have them.
     held = lines.select("id", F.explode("first").alias("token")).repartition("token")
     shared = held.groupBy("token").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("token")
-    return held.join(shared.hint("merge"), "token").select("id").unionByName(lines.filter("meets").select("id")).distinct()
+    found = held.join(shared.hint("merge"), "token").distinct().select("id", F.lit(1).alias("found"), F.lit(0).alias("more"))
+    return found.unionByName(lines.filter("more > 0").select("id", F.lit(0).alias("found"), "more")).groupBy("id").agg(
+        (F.sum("found") + F.max("more")).alias("common"))
 
 
-def line_sets(docs: DataFrame, lines: DataFrame, ids: DataFrame, percent: int) -> DataFrame:
-    """``id, n, length, shared, bits, shingles`` of the sets in ``ids``, each read from one document."""
-    asked = lines.join(ids, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(
+def line_sets(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """``id, n, length, shared, bits, shingles`` of the sets that may match any, each read from one document."""
+    asked = lines.join(shared_tokens(lines), "id").filter("common >= needed").groupBy("id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(
         F.collect_list("id").alias("asked"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +149,7 @@ def near_duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id IS NOT NULL")
     lines = stored(lines_of(texts, percent), "lines")
-    sets = stored(line_sets(texts, lines, stored(lines_that_meet(lines), "lines-that-meet"), percent), "line-sets")
+    sets = stored(line_sets(texts, lines, percent), "line-sets")
     classes = stored(connected_components(matches(sets, percent)), "line-groups")
     degree = link_counts(sets, classes, percent)
     named = stored(classes.join(degree, classes["node"] == degree["id"]).select("node", "component", "n_links"), "line-links")
