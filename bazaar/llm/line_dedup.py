@@ -90,8 +90,11 @@ def shared_tokens(lines: DataFrame) -> DataFrame:
 
 def line_sets(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """``id, n, length, shared, bits, shingles`` of the sets that may match any, each read from one document."""
-    asked = lines.join(shared_tokens(lines), "id").filter("common >= needed").groupBy("id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(
+    common = stored(shared_tokens(lines), "shared-tokens")
+    asked = lines.join(common, "id").filter("common >= needed").groupBy("id").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(
         F.collect_list("id").alias("asked"))
+    # Written first, so that its size is known: texts need not be shuffled if few of them are asked for.
+    asked = stored(asked, "asked-lines")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
