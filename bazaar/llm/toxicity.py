@@ -39,7 +39,7 @@ SPACED_SIGNS = re.compile(r"(?<!\w)(?:[\w@$!|+(€][ .\-_*]){3,}[\w@$!|+(€](?!
 STRETCHED = re.compile(r"([^\W\d_])\1\1")
 PUNCTUATION = ".,;:?!\"'()[]{}<>*#%&$|-_"
 EDGE_SIGNS = set(PUNCTUATION) & DISGUISES.keys()
-# Punctuation this far from a word's letters is never part of it.
+# Up to this far from a word's letters, each sign is tried as its first or last letter; beyond, the farthest is.
 EDGE = 8
 # Log probabilities of the channel: a disguise, a letter typed once more, a character that fills space.
 DISGUISED, REPEATED, FILLED = math.log(0.05), math.log(0.1), math.log(0.3)
@@ -84,8 +84,10 @@ def with_edge_signs(word: str) -> set[str]:
     core = word.strip(PUNCTUATION)
     start = word.find(core)
     end = start + len(core)
-    starts = [start, *[i for i in range(max(start - EDGE, 0), start) if word[i] in DISGUISES and word[i] != word[i + 1]]]
-    ends = [end, *[i + 1 for i in range(end, min(end + EDGE, len(word))) if word[i] in DISGUISES and word[i] != word[i - 1]]]
+    before = [i for i in range(start) if word[i] in DISGUISES and word[i] != word[i + 1]]
+    after = [i + 1 for i in range(end, len(word)) if word[i] in DISGUISES and word[i] != word[i - 1]]
+    starts = [start, *before[:1], *[i for i in before if i >= start - EDGE]]
+    ends = [end, *after[-1:], *[i for i in after if i <= end + EDGE]]
     return {word[a:b] for a in starts for b in ends}
 
 
@@ -97,17 +99,17 @@ class Restorer:
         self.restore = lru_cache(maxsize=30_000)(self._restore)
 
     def _restore(self, word: str) -> str:
-        # Best path for each context of the last symbols: log probability, letters.
-        paths = {0: (0.0, "")}
+        # Best path for each context of the last symbols: log probability, and letters as (those before, last).
+        paths = {0: (0.0, (None, ""))}
         size = SYMBOLS ** (ORDER - 1)
         for char in word:
             choices = [(char, 0.0)] if char.isalpha() else []
             choices += [(c, DISGUISED) for c in DISGUISES.get(char, "")]
-            reached: dict[int, tuple[float, str]] = {}
+            reached: dict[int, tuple[float, tuple]] = {}
             for context, (score, letters) in paths.items():
-                ways = [(context * SYMBOLS + self.symbol(c), cost, letters + c) for c, cost in choices]
+                ways = [(context * SYMBOLS + self.symbol(c), cost, (letters, c)) for c, cost in choices]
                 moves = [(gram % size, score + cost + self.model[gram], text) for gram, cost, text in ways]
-                if letters.endswith(char):
+                if letters[1] == char:
                     moves.append((context, score + REPEATED, letters))
                 if char in FILLERS or not choices:
                     moves.append((context, score + FILLED, letters))
@@ -115,7 +117,11 @@ class Restorer:
                     if key not in reached or reached[key][0] < total:
                         reached[key] = (total, text)
             paths = reached
-        return max((score + self.model[context * SYMBOLS], text) for context, (score, text) in paths.items())[1]
+        letters, found = max((score + self.model[context * SYMBOLS], context, text) for context, (score, text) in paths.items())[2], []
+        while letters:
+            letters, last = letters
+            found.append(last)
+        return "".join(reversed(found))
 
     @staticmethod
     def symbol(char: str) -> int:
@@ -127,7 +133,7 @@ class Restorer:
         written = set(text.split())
         words = {word.strip(PUNCTUATION) for word in written}
         signed = set().union(*[with_edge_signs(w) for w in written - words if not EDGE_SIGNS.isdisjoint(w)])
-        odd = {w for w in words | signed if not w.isalpha() and len(w) <= 40 and any(c.isalpha() for c in w)}
+        odd = {w for w in words | signed if not w.isalpha() and any(c.isalpha() for c in w)}
         if STRETCHED.search(text):
             odd.update(w for w in words if STRETCHED.search(w))
         odd.update(SPACED.findall(text), SPACED_SIGNS.findall(text))
