@@ -7,7 +7,8 @@ Matching many terms against many products is a theta join.  Instead of comparing
 each term is reduced to one n-gram (n <= 3) of its longest literal part, chosen as the gram
 fewest products contain.  An equi-join of terms and products on that gram yields the
 candidates, and the exact pattern is checked on those only.  A term of wildcards alone keys on
-the empty gram, which every product carries; its output is every product anyway.
+the empty gram, which every product carries.  Its output is up to every product, so each gram's
+candidates are spread over as many tasks as they need.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import functions as bf
-from .relational import global_rank, rank_within, top_k
+from .relational import fan_out_join, global_rank, scalar, segmented_rank, top_k
 
 GRAM = 3
 
@@ -35,13 +36,13 @@ def _grams(text: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def product_grams(products: DataFrame, lengths: tuple[int, ...] = (0, 1, 2, 3)) -> DataFrame:
-    """``(gram, product_id)`` for every distinct gram of the lower-cased name of each length in
+def product_grams(products: DataFrame, lengths: tuple[int, ...] = (0, 1, 2, 3), keep: str = "product_id") -> DataFrame:
+    """``keep`` and ``gram`` for every distinct gram of the lower-cased name of each length in
     ``lengths`` (0 stands for the empty gram every product carries)."""
     low = F.lower(F.col("product_name"))
     parts = [_grams(low, n) if n > 0 else F.array(F.lit("")) for n in lengths]
     grams = F.array_distinct(F.concat(*parts)) if len(parts) > 1 else F.array_distinct(parts[0])
-    return products.select("product_id", F.explode(grams).alias("gram"))
+    return products.select(keep, F.explode(grams).alias("gram"))
 
 
 def _term_grams(terms: DataFrame) -> DataFrame:
@@ -64,31 +65,58 @@ def term_keys(term_grams: DataFrame, grams: DataFrame) -> DataFrame:
     return scored.groupBy("term").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"))
 
 
-def term_matches(terms: DataFrame, products: DataFrame) -> DataFrame:
-    """``(term, product_id)`` for every distinct ``term`` and every product whose name contains it.
+def _gram_lengths(term_grams: DataFrame) -> tuple[int, ...]:
+    """Lengths of the grams that terms need: at most four distinct values, usually just 3."""
+    return tuple(sorted(r["n"] for r in term_grams.select(F.length("gram").alias("n")).distinct().collect()))
 
-    Product grams are generated only for the gram lengths some term needs (at most four distinct
-    values, collected), usually just the 3-grams.
-    """
+
+def term_matches(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """``(term, product_id)`` for every distinct ``term`` and every product whose name contains it."""
     term_grams = _term_grams(terms)
-    lengths = tuple(sorted(r["n"] for r in term_grams.select(F.length("gram").alias("n")).distinct().collect()))
+    lengths = _gram_lengths(term_grams)
     if not lengths:
         return terms.sparkSession.createDataFrame([], "term string, product_id long")
     grams = product_grams(products, lengths)
-    keys = term_keys(term_grams, grams)
-    candidates = keys.join(grams, "gram").select("term", "product_id")
+    candidates = fan_out_join(grams, term_keys(term_grams, grams), "gram").select("term", "product_id")
     names = products.select("product_id", "product_name")
     return candidates.join(names, "product_id").filter(
         F.like(F.lower(F.col("product_name")), like_pattern("term"))
     ).select("term", "product_id")
 
 
+def terms_found(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """Each distinct ``term`` that some product's name contains.
+
+    The semi-join leaves a term at its first match.  A term of wildcards alone needs only a name that
+    is long enough.
+    """
+    names = products.select(F.lower("product_name").alias("product_name")).distinct()
+    term_grams = _term_grams(terms)
+    longest = scalar(names, F.max(F.length("product_name")), -1)
+    found = term_grams.filter((F.col("gram") == "") & (F.length(F.replace("term", F.lit("%"), F.lit(""))) <= longest)).select("term")
+    literal = term_grams.filter(F.col("gram") != "")
+    lengths = _gram_lengths(literal)
+    if not lengths:
+        return found
+    grams = product_grams(names, lengths, "product_name")
+    keys = term_keys(literal, grams)
+    contains = (keys["gram"] == grams["gram"]) & F.like(grams["product_name"], like_pattern(keys["term"]))
+    return found.unionByName(keys.join(grams, contains, "left_semi").select("term"))
+
+
+def ranked_matches(matches: DataFrame, products: DataFrame) -> DataFrame:
+    """``term, rank, product_id``: each term's products in display order (stored review count, then id).
+
+    A term that finds most of the catalogue is ranked by several tasks.
+    """
+    counted = matches.join(products.select("product_id", "review_count"), "product_id")
+    return segmented_rank(counted, ["term"], [F.col("review_count").desc(), F.col("product_id")]).select(
+        "term", "rank", "product_id")
+
+
 def search_products(search_terms: DataFrame, cards: DataFrame, products: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """For each stored term, its matching products ranked by stored review count, as cards."""
-    hits = term_matches(search_terms.select("term"), products)
-    # a term's rows are bounded by the catalogue size, so a window per term suffices
-    ranked = rank_within(hits.join(cards, "product_id"), ["term"],
-                         [F.col("review_count").desc(), F.col("product_id")])
+    ranked = ranked_matches(term_matches(search_terms.select("term"), products), products).join(cards, "product_id")
     arrival = bf.arrival_date(as_of)
     return ranked.select(
         "term", "rank", "product_id", "product_name", "image_url", "price", "avg_score", "review_count",
@@ -128,8 +156,7 @@ def search_outcomes(searches: DataFrame, search_terms: DataFrame, products: Data
     s = searches.withColumn("key", term_key("term")).join(stored, "key", "left")
     valid = F.col("user_id").isNotNull() & ~bf.empty("term")
     new = s.filter(valid & F.col("stored_term").isNull())
-    found = (matches if matches is not None else term_matches(new.select("term"), products)).select(
-        "term").distinct()
+    found = matches.select("term").distinct() if matches is not None else terms_found(new.select("term"), products)
     first_added = new.join(found, "term", "left_semi").groupBy("key").agg(F.min("seq").alias("added_seq"))
     s = s.join(first_added, "key", "left")
     status = (
@@ -160,9 +187,10 @@ def apply_searches(search_terms: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def search_request_hits(outcomes: DataFrame, products: DataFrame, matches: DataFrame | None = None) -> DataFrame:
-    """Products each accepted search showed, in display order (stored review count, then id)."""
+    """Products each accepted search showed, in display order.
+
+    Products are ranked once per typed term; the list then goes to each search of that term.
+    """
     accepted = outcomes.filter(F.col("status").isin("counted", "added")).select("seq", "user_id", "term")
     hits = matches if matches is not None else term_matches(accepted.select("term"), products)
-    shown = accepted.join(hits, "term").join(products.select("product_id", "review_count"), "product_id")
-    ranked = rank_within(shown, ["seq"], [F.col("review_count").desc(), F.col("product_id")])
-    return ranked.select("seq", "user_id", "term", "rank", "product_id")
+    return fan_out_join(accepted, ranked_matches(hits, products), "term").select("seq", "user_id", "term", "rank", "product_id")

@@ -15,6 +15,7 @@ from ..operators.accounts import without_passwords
 from ..schemas import KNOWN_KINDS, REQUESTS
 from ..sources import is_directory, new_run_dir, read_table, table_path
 from ..sources.requests import check_files
+from .keyed import Apply, KeyedTables, Save
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -91,10 +92,6 @@ class Versions:
         return best.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
-Save = Callable[[str, DataFrame], DataFrame]
-Apply = Callable[[DataFrame, dict[str, DataFrame], Save], dict[str, DataFrame]]
-
-
 def apply_in_order(versions: Versions, batch: DataFrame, batch_id: int, base: dict[str, DataFrame],
                    apply: Apply) -> None:
     """Apply one micro-batch of order-dependent commands as if the whole log were applied in seq order.
@@ -136,23 +133,27 @@ def _setup(spark, root, state, source, job):
     return state, (source or table_path(root, "requests")), Versions(spark, state)
 
 
+def _raised(base: DataFrame, gains: DataFrame, key: str, count: str) -> DataFrame:
+    """``key`` and ``count`` of every row of ``base``, raised by what all batches gained."""
+    total = gains.groupBy(key).agg(F.sum("gained").alias("gained"))
+    return base.join(total, key, "left").select(key, (F.col(count) + F.coalesce("gained", F.lit(0))).alias(count))
+
+
 def stream_clicks(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Click counters and first-viewer pairs, kept current per micro-batch.
 
-    Two queries read the log.  One counts valid clicks (copies dropped by seq) into a counter
-    table rewritten after each batch.  The other keeps the valid (user, product) pairs in the
+    Two queries read the log.  One counts valid clicks (copies dropped by seq) and writes what each
+    clicked product gained in the batch.  The other keeps the valid (user, product) pairs in the
     streaming de-duplication state, so each pair reaches the pair sink once, in the batch that
     first sees it, without re-reading earlier batches; pairs already in product_clicks are left out.
     """
     state, source, versions = _setup(spark, root, state, source, "stream_clicks")
     products, known_pairs = read_table(spark, root, "products"), read_table(spark, root, "product_clicks")
-    base = products.select("product_id", "click_count")
 
     def count_batch(df: DataFrame, batch_id: int) -> None:
-        outcomes = versions.write("outcomes", review_ops.click_outcomes(df, products), batch_id)
-        prev = versions.previous("counters", batch_id, base)
-        versions.write("counters", review_ops.add_clicks(prev, outcomes), batch_id)
+        valid = review_ops.click_outcomes(df, products).filter(F.col("status") == "ok")
+        versions.write("gains", valid.groupBy("product_id").agg(F.count(F.lit(1)).alias("gained")), batch_id)
 
     pair_state = f"{state}/pair_sink"
 
@@ -167,7 +168,8 @@ def stream_clicks(spark: SparkSession, root: str, state: str | None = None, sour
     _run(first_seen, pair_state, pair_batch, "stream_click_pairs")
     viewers = _all_versions(spark, f"{pair_state}/pairs", "user_id long, product_id long").groupBy(
         "product_id").agg(F.count(F.lit(1)).alias("new_viewers"))
-    return versions.latest("counters", base).join(viewers, "product_id", "left").select(
+    gains = _all_versions(spark, versions.path("gains"), "product_id long, gained long")
+    return _raised(products, gains, "product_id", "click_count").join(viewers, "product_id", "left").select(
         "product_id", "click_count", F.coalesce("new_viewers", F.lit(0)).cast("long").alias("new_viewers"))
 
 
@@ -179,57 +181,54 @@ def _all_versions(spark: SparkSession, path: str, empty_schema: str) -> DataFram
 
 def stream_review_likes(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Review like counters kept current per micro-batch; successful likes go to a likes sink."""
+    """Review like counters kept current per micro-batch, which writes its likes and what each review gained."""
     state, source, versions = _setup(spark, root, state, source, "stream_review_likes")
     reviews, users, products = (read_table(spark, root, n) for n in ("reviews", "shop_users", "products"))
-    base = reviews.select("review_id", "like_count")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        outcomes = versions.write(
-            "outcomes", review_ops.review_like_outcomes(df, reviews, users, products), batch_id)
-        versions.write("likes", review_ops.new_like_rows(outcomes), batch_id)
-        prev = versions.previous("like_counts", batch_id, base)
-        versions.write("like_counts", review_ops.apply_review_likes(prev, outcomes), batch_id)
+        outcomes = review_ops.review_like_outcomes(df, reviews, users, products)
+        likes = versions.write("likes", review_ops.new_like_rows(outcomes), batch_id)
+        versions.write("gains", likes.groupBy("review_id").agg(F.count(F.lit(1)).alias("gained")), batch_id)
 
     _run(request_stream(spark, source, ("review_like",), ("user_id", "product_id", "review_id"),
                         max_files_per_trigger), state, batch, "stream_review_likes")
-    return versions.latest("like_counts", base)
+    gains = _all_versions(spark, versions.path("gains"), "review_id long, gained long")
+    return _raised(reviews, gains, "review_id", "like_count")
 
 
 def stream_searches(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored search terms kept current; each batch's searches are applied in seq order after
-    all earlier batches (see :func:`apply_in_order`)."""
+    """Stored search terms kept current, as if all searches so far were applied in seq order.
+
+    State is kept by term (see :class:`KeyedTables`): a late search replays those of its own term only.
+    """
     state, source, versions = _setup(spark, root, state, source, "stream_searches")
-    terms, products = read_table(spark, root, "search_terms"), read_table(spark, root, "products")
+    products = read_table(spark, root, "products")
+    keyed = KeyedTables(versions, {"search_terms": read_table(spark, root, "search_terms")}, search_ops.term_key("term"))
 
     def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
         outcomes = save("outcomes", search_ops.search_outcomes(cmds, tables["search_terms"], products))
         return {"search_terms": search_ops.apply_searches(tables["search_terms"], outcomes)}
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        apply_in_order(versions, df.drop("kind"), batch_id, {"search_terms": terms}, apply)
-
     _run(request_stream(spark, source, ("search",), ("user_id", "term"), max_files_per_trigger),
-         state, batch, "stream_searches")
-    return versions.latest("search_terms", terms)
+         state, lambda df, batch_id: keyed.apply(df.drop("kind"), batch_id, apply), "stream_searches")
+    return keyed.latest("search_terms")
 
 
 def stream_cart_adds(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Carts kept current from add-to-cart requests; returns every command's outcome."""
+    """Carts kept current from add-to-cart requests, by user; returns every command's outcome."""
     state, source, versions = _setup(spark, root, state, source, "stream_cart_adds")
-    cart, products = read_table(spark, root, "cart_lines"), read_table(spark, root, "products")
+    products = read_table(spark, root, "products")
+    keyed = KeyedTables(versions, {"cart_lines": read_table(spark, root, "cart_lines")}, F.col("user_id"))
 
     def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
         outcomes = save("outcomes", cart_ops.add_outcomes(cmds, tables["cart_lines"], products))
         return {"cart_lines": cart_ops.apply_adds(tables["cart_lines"], outcomes)}
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        apply_in_order(versions, df.drop("kind"), batch_id, {"cart_lines": cart}, apply)
-
     _run(request_stream(spark, source, ("cart_add",), ("user_id", "product_id", "color_id", "size_id", "quantity"),
-                        max_files_per_trigger), state, batch, "stream_cart_adds")
+                        max_files_per_trigger),
+         state, lambda df, batch_id: keyed.apply(df.drop("kind"), batch_id, apply), "stream_cart_adds")
     empty = spark.createDataFrame([], "seq long, status string, user_id long, product_id long, color_id long,"
                                       " size_id long, quantity long, amount_added long")
     return versions.newest_per_seq("outcomes", empty)
@@ -237,10 +236,10 @@ def stream_cart_adds(spark: SparkSession, root: str, state: str | None = None, s
 
 def stream_wish_toggles(spark: SparkSession, root: str, state: str | None = None, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Wishes and the shop-wide wish flags kept current from wish toggles; returns every
-    toggle's outcome.  Toggles depend on order, so batches go through :func:`apply_in_order`."""
+    """Wishes and the shop-wide wish flags kept current from wish toggles, by product; returns every
+    toggle's outcome."""
     state, source, versions = _setup(spark, root, state, source, "stream_wish_toggles")
-    wishes, products = read_table(spark, root, "wishes"), read_table(spark, root, "products")
+    keyed = KeyedTables(versions, {n: read_table(spark, root, n) for n in ("wishes", "products")}, F.col("product_id"))
 
     def apply(cmds: DataFrame, tables: dict[str, DataFrame], save: Save) -> dict[str, DataFrame]:
         fold = save("fold", wish_ops.toggle_fold(cmds, tables["wishes"], tables["products"]))
@@ -248,12 +247,9 @@ def stream_wish_toggles(spark: SparkSession, root: str, state: str | None = None
         next_wishes, next_products = wish_ops.apply_toggles(tables["wishes"], tables["products"], fold)
         return {"wishes": next_wishes, "products": next_products}
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        apply_in_order(versions, df.drop("kind"), batch_id, {"wishes": wishes, "products": products}, apply)
-
     line = ("user_id", "product_id", "color_id", "size_id", "wished")
-    _run(request_stream(spark, source, ("wish_toggle",), line, max_files_per_trigger), state, batch,
-         "stream_wish_toggles")
+    _run(request_stream(spark, source, ("wish_toggle",), line, max_files_per_trigger), state,
+         lambda df, batch_id: keyed.apply(df.drop("kind"), batch_id, apply), "stream_wish_toggles")
     empty = spark.createDataFrame([], "seq long, status string, user_id long, product_id long, color_id long,"
                                       " size_id long, wished boolean")
     return versions.newest_per_seq("outcomes", empty)
