@@ -29,6 +29,12 @@ def like_pattern(term: str | Column) -> Column:
     return F.concat(F.lit("%"), F.replace(F.lower(bf.col(term)), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
 
 
+def contains_term(name: Column, term: str | Column) -> Column:
+    """Whether the lower-cased ``name`` contains ``term``; only terms with wildcards need a pattern of their own."""
+    low = F.lower(bf.col(term))
+    return F.when(low.rlike("[%_]"), F.like(name, like_pattern(term))).otherwise(F.contains(name, low))
+
+
 def _grams(text: Column, n: int) -> Column:
     length = F.length(text)
     return F.when(
@@ -80,7 +86,7 @@ def term_matches(terms: DataFrame, products: DataFrame) -> DataFrame:
     candidates = fan_out_join(grams, term_keys(term_grams, grams), "gram").select("term", "product_id")
     names = products.select("product_id", "product_name")
     return candidates.join(names, "product_id").filter(
-        F.like(F.lower(F.col("product_name")), like_pattern("term"))
+        contains_term(F.lower("product_name"), "term")
     ).select("term", "product_id")
 
 
@@ -100,7 +106,7 @@ def terms_found(terms: DataFrame, products: DataFrame) -> DataFrame:
         return found
     grams = product_grams(names, lengths, "product_name")
     keys = term_keys(literal, grams)
-    contains = (keys["gram"] == grams["gram"]) & F.like(grams["product_name"], like_pattern(keys["term"]))
+    contains = (keys["gram"] == grams["gram"]) & contains_term(grams["product_name"], keys["term"])
     return found.unionByName(keys.join(grams, contains, "left_semi").select("term"))
 
 
@@ -143,6 +149,11 @@ def term_key(term: str | Column) -> Column:
     return F.rtrim(F.lower(bf.col(term)))
 
 
+def typed_terms(searches: DataFrame) -> DataFrame:
+    """The ``term`` of each search that names a user and a term."""
+    return searches.filter(F.col("user_id").isNotNull() & ~bf.empty("term")).select("term")
+
+
 def search_outcomes(searches: DataFrame, search_terms: DataFrame, products: DataFrame,
                     matches: DataFrame | None = None) -> DataFrame:
     """Status of every search as if applied one by one in ``seq`` order.

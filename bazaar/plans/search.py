@@ -47,9 +47,8 @@ def search_request_hits(spark: SparkSession, root: str, run: Run | None = None)
     """Statuses and shown products of every search, matching each distinct typed term once."""
     run = run or Run(spark, "search_request_hits")
     terms, products = read_table(spark, root, "search_terms"), read_table(spark, root, "products")
-    searches = commands(read_requests(spark, root), "search", "user_id", "term")
-    typed = searches.filter(F.col("user_id").isNotNull() & (F.col("term") != "")).select("term")
-    matches = run.save("term_matches", ops.term_matches(typed, products))
+    searches = run.save("searches", commands(read_requests(spark, root), "search", "user_id", "term"))
+    matches = run.save("term_matches", ops.term_matches(ops.typed_terms(searches), products))
     outcomes = run.save("search_outcomes", ops.search_outcomes(searches, terms, products, matches))
     return ops.search_request_hits(outcomes, products, matches)
 

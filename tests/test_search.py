@@ -1,6 +1,7 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bazaar.plans import search as s
 from oracle import assert_same
@@ -64,3 +65,24 @@ def test_matching_equals_brute_force_on_random_text(spark, names, terms):
         return re.search(rx, name.lower(), re.S) is not None
 
     assert got == {(x, i) for x in set(terms) for i, n in enumerate(names) if like(n, x)}
+
+
+def test_many_hits_of_a_term_are_made_by_several_tasks(spark):
+    from bazaar.operators.search import search_request_hits
+
+    products = spark.range(2000).selectExpr("id AS product_id", "concat('item ', id) AS product_name", "id % 7 AS review_count")
+    searches = spark.range(1000).selectExpr("id AS seq", "id AS user_id", "'item' AS term", "'counted' AS status")
+    hits = search_request_hits(searches, products).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in hits) == 2_000_000
+    assert len(hits) > 1
+
+
+def test_products_are_compared_with_terms_by_several_tasks(spark):
+    from bazaar.operators.search import term_matches
+
+    products = spark.range(300).selectExpr("id AS product_id", "concat('item ', id) AS product_name")
+    terms = spark.range(300).selectExpr("concat(' ', id) AS term")
+    matches = term_matches(terms, products).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.term, r.product_id) for r in matches} == {
+        (f" {i}", j) for i in range(300) for j in range(300) if str(j).startswith(str(i))}
+    assert len({r.task for r in matches}) > 1
