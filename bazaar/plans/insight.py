@@ -9,6 +9,7 @@ from ..operators import search as search_ops
 from ..operators import together
 from ..operators.accounts import without_passwords
 from ..operators.audit import split_requests
+from ..operators.lines import LINE_KEY
 from ..sources import read_requests, read_table, read_tables
 from ..sources.tables import work_root
 from .daily import buy_now_in_order, carts_in_order, created_lines
@@ -17,17 +18,19 @@ from .run import Run
 COUNTS = ("clicks", "new_viewers", "searches", "cart_adds", "ordered_lines")
 DASHBOARD_KINDS = ("click", "search", "cart_add", "cart_check", "cart_delete", "checkout", "wish_toggle", "wish_delete", "wish_move",
                    "buy_now", "payment_cancel", "payment_confirm")
+DASHBOARD_COLUMNS = ("seq", "ts", "kind", *LINE_KEY, "quantity", "mode", "is_paid", "wished", "term")
 
 
 def product_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per product and day: clicks, first-time viewers, searches that showed it, cart adds and order lines.
 
     Orders come from carts and payments as they were when each command arrived.  Searches are counted
-    by term and day before they are spread over the products that the term finds.
+    by term and day before they are spread over the products that the term finds, and each term is
+    looked up once.
     """
     run = Run(spark, "product_activity")
     known, _ = split_requests(read_requests(spark, root).filter(F.col("kind").isin(*DASHBOARD_KINDS)))
-    log = run.save("commands", without_passwords(known), partition_by=("kind",))
+    log = run.save("commands", without_passwords(known).select(*DASHBOARD_COLUMNS), partition_by=("kind",))
     names = ("products", "search_terms", "product_clicks", "cart_lines", "payments", "wishes")
     t = dict(zip(names, read_tables(spark, root, *names)))
     day = F.to_date("ts").alias("day")
@@ -38,10 +41,11 @@ def product_activity(spark: SparkSession, root: str) -> DataFrame:
     clicks = log.filter("kind = 'click'").select("seq", "user_id", "product_id", day)
     viewers = clicks.filter("user_id IS NOT NULL").groupBy("user_id", "product_id").agg(F.min_by("day", "seq").alias("day")).join(
         t["product_clicks"], ["user_id", "product_id"], "left_anti")
-    searches = run.save("searches", search_ops.search_outcomes(
-        log.filter("kind = 'search'").select("seq", "ts", "user_id", "term"), t["search_terms"], t["products"]).filter(
-        F.col("status").isin("counted", "added")).groupBy("term", day).agg(F.count(F.lit(1)).alias("n")))
-    shown = search_ops.term_matches(searches.select("term"), t["products"]).join(searches, "term")
+    typed = log.filter("kind = 'search'").select("seq", "ts", "user_id", "term")
+    matches = run.save("term_matches", search_ops.term_matches(search_ops.typed_terms(typed), t["products"]))
+    searches = search_ops.search_outcomes(typed, t["search_terms"], t["products"], matches).filter(
+        F.col("status").isin("counted", "added")).groupBy("term", day).agg(F.count(F.lit(1)).alias("n"))
+    shown = matches.join(searches, "term")
     _, carts, _, taken = carts_in_order(log, t, run.save)
     added = carts.filter("part = 'outcome' AND status IN ('added', 'merged')").select("seq")
     adds = log.filter("kind = 'cart_add'").select("seq", "product_id", day).join(added, "seq")
