@@ -2,8 +2,8 @@
 
 Paragraphs are the lines of a text, and each line with those that follow it, as notices are often
 wrapped.  A logistic regression on words and word pairs names a licence family, an unknown licence or
-none; it is trained on the notices below, alone and inside corpus paragraphs, and on corpus paragraphs
-without a notice.  The probability that a notice needs is set so that next to no such paragraph reaches
+none; it is trained on the notices below, alone and inside corpus paragraphs, and on the corpus paragraphs
+without a notice: every one that is to be classified, of all documents.  The probability that a notice needs is set so that next to no such paragraph reaches
 it, and a prediction must also hold most words of one of its notices.  A paragraph that lacks the words by
 which that notice tells its family is of an unknown licence.  Paragraphs that can't hold that many are
 left out before they are classified.
@@ -47,8 +47,8 @@ NOTICES = {
                 "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"],
 }
 FAMILIES = ["none", *NOTICES]
-# Documents whose paragraphs serve as examples without a notice, and hashed features.
-EXAMPLE_DOCUMENTS, FEATURES = 400, 1 << 14
+# Hashed features.
+FEATURES = 1 << 14
 # Share of a notice's words that a paragraph must hold to confirm a prediction.
 LEAST_OVERLAP = 0.75
 # Lines with a larger share may be pieces of a notice, and are no examples of text without one.
@@ -116,12 +116,6 @@ def may_hold_notice(text: Column) -> Column:
     return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, [F.contains(t, F.lit(w)) for w in shortest]))
 
 
-def paragraphs_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, line, paragraph``: the lines of each text, from 0, without blank ones."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "paragraph")).filter(
-        F.trim("paragraph") != "")
-
-
 def wrapped_paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id, line, joined, paragraph``: lines that may hold a notice, alone and joined with those after them.
 
@@ -141,18 +135,17 @@ def wrapped_paragraphs(docs: DataFrame) -> DataFrame:
         "doc_id", "line", "x.*").filter(may_hold_notice(F.col("paragraph")))
 
 
-def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the probability that a notice needs.
+def train(paragraphs: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """The classifier, and the probability that a notice needs, from all :func:`wrapped_paragraphs` of a corpus.
 
-    Examples without a notice come from the ``EXAMPLE_DOCUMENTS`` documents of smallest hashed id.
+    Those without a notice serve as examples of that: half of them train the classifier, and the others,
+    which it has not seen, set the probability.
     """
-    spark = docs.sparkSession
+    spark = paragraphs.sparkSession
     notices = spark.createDataFrame(
         [(n, float(FAMILIES.index(family)), i) for i, (family, n) in enumerate(
             (family, n) for family, notices in NOTICES.items() for n in notices)], "notice string, label double, number int")
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(EXAMPLE_DOCUMENTS)
-    plain = paragraphs_of(docs.join(F.broadcast(ids), "doc_id")).select(
-        "paragraph", F.xxhash64("doc_id", "line").alias("draw"))
+    plain = paragraphs.select("paragraph", F.xxhash64("doc_id", "line").alias("draw"))
     overlap = F.greatest(*[notice_overlap(words(F.col("paragraph")), F.lit(f)) for f in NOTICES])
     plain = stored(plain.filter(overlap < PLAIN_OVERLAP), "plain-paragraphs")
     fitted = plain.filter("draw % 2 = 0")
@@ -185,8 +178,9 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and texts without a notice, give no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    model, needed = train(texts)
-    found = classified(word_features(wrapped_paragraphs(texts)), model).filter(
+    paragraphs = stored(wrapped_paragraphs(texts), "paragraphs")
+    model, needed = train(paragraphs)
+    found = classified(word_features(paragraphs), model).filter(
         F.col("probability") >= min(needed, 0.99))
     found = stored(found.withColumn("overlap", notice_overlap(F.col("words"), F.col("family"))).filter(
         F.col("overlap") >= LEAST_OVERLAP).withColumn(
