@@ -26,8 +26,12 @@ from .words import mixed, text_slices
 BITMAP_BITS = 256
 # Lengths of the heads that tell which documents can match any, and of those that are joined.
 SHORT_REACH, LONG_REACH = 0.5, 2.0
-# Sets with which all that share an n-gram are compared first.
-PIVOTS = 16
+# Sets with which all that share an n-gram are compared at first, and next.
+PIVOTS = (1, 16)
+# N-grams before each one that show whether two sets have met already.
+BEFORE = 4
+# Bits that mark the texts to read again, and how many of them Spark puts into one bitmap.
+MARKS, BITMAP_MARKS = 1 << 25, 1 << 15
 
 
 def required(size: np.ndarray, percent: int) -> np.ndarray:
@@ -92,14 +96,33 @@ def heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(read, f"doc_id {id_type}, id long, n int, own int, head array<long>")
 
 
-def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``id, n, length, shared, bits, shingles``: each document's whole set, in the order of hashes.
+def mark(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(MARKS))
+
+
+def marks(rows: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size in which the mark of each value is set, and few others."""
+    at = rows.select(mark(column).alias("at"))
+    bitmaps = at.groupBy(F.floor(F.col("at") / BITMAP_MARKS).alias("nth")).agg(
+        F.bitmap_construct_agg(F.col("at") % BITMAP_MARKS).alias("bits")).collect()
+    out = np.zeros((MARKS // BITMAP_MARKS, BITMAP_MARKS // 8), np.uint8)
+    for row in bitmaps:
+        out[row["nth"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def ngram_sets(docs: DataFrame, wanted: np.ndarray, size: int, percent: int) -> DataFrame:
+    """``id, n, length, shared, bits, shingles``: whole sets of the documents marked in ``wanted``, in the order of hashes.
 
     ``bits`` tell whether each range of hashes holds an odd number of the set.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("mark").to_numpy()
+            batch = batch.filter(pa.array((wanted[at >> 3] >> (at & 7) & 1).astype(bool)))
+            if not batch.num_rows:
+                continue
             for _, data, rows in text_slices(batch.column("text")):
                 hashes, at = shingle_sets(data, rows, size)
                 n = np.diff(at)
@@ -108,25 +131,35 @@ def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                      set_bitmaps(hashes, at), lists(hashes, at)],
                     ["id", "n", "length", "shared", "bits", "shingles"])
 
-    return docs.mapInArrow(read, "id long, n int, length int, shared int, bits array<long>, shingles array<long>")
+    return docs.select("text", mark("doc_id").alias("mark")).mapInArrow(
+        read, "id long, n int, length int, shared int, bits array<long>, shingles array<long>")
 
 
 FIELDS = ("own", "id", "n", "length", "shared", "place", "bits")
 
 
 def rarest(sets: DataFrame) -> DataFrame:
-    """``token`` and ``FIELDS``: the n-grams of each head on which matches must meet, placed by rarity.
+    """``token``, ``FIELDS`` and ``before``: the n-grams of each head on which matches must meet, placed by rarity.
 
     N-grams that no other head has come first; there are ``own`` of them.  They lead nowhere, but they
-    use up places.
+    use up places.  Where all heads with an n-gram have the same one before it, they meet there already,
+    and it is left out.  ``before`` has the last n-grams of those left that come before this one in the head.
     """
     tokens = sets.select("id", F.explode(F.slice("shingles", F.lit(1), F.col("length"))).alias("token"))
     holders = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
     of_set = Window.partitionBy("id")
+    by_rarity = of_set.orderBy("holders", "token")
     ranked = tokens.join(holders, "token").select(
-        "token", "id", F.row_number().over(of_set.orderBy("holders", "token")).alias("place"), F.count(F.lit(1)).over(of_set).alias("held"))
-    return ranked.join(sets.drop("shingles"), "id").withColumn("own", F.col("length") - F.col("held")).withColumn(
-        "place", F.col("own") + F.col("place")).filter(F.col("place") <= F.col("length") - F.col("shared") + 1).select("token", *FIELDS)
+        "token", "id", F.row_number().over(by_rarity).alias("place"), F.count(F.lit(1)).over(of_set).alias("held"),
+        F.lag("token").over(by_rarity).alias("last"))
+    placed = stored(ranked.join(sets.select("id", "length", "shared"), "id").withColumn("own", F.col("length") - F.col("held")).withColumn(
+        "place", F.col("own") + F.col("place")).filter(F.col("place") <= F.col("length") - F.col("shared") + 1).select(
+        "token", "id", "own", "place", "last"), "placed-ngrams")
+    meeting = placed.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.count("last").alias("later"), F.min("last").alias(
+        "lo"), F.max("last").alias("hi")).filter("holders > 1 AND NOT (later = holders AND lo = hi)").select("token")
+    by_place = of_set.orderBy("place")
+    return placed.join(meeting, "token").drop("last").join(sets.select("id", "n", "length", "shared", "bits"), "id").select(
+        "token", *FIELDS, F.array(*[F.lag("token", k).over(by_place) for k in range(1, BEFORE + 1)]).alias("before"))
 
 
 def may_match(percent: int) -> Column:
@@ -149,31 +182,42 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return similar(pairs, held, percent)
 
 
+def unsettled(prefix: DataFrame, groups: DataFrame, compared: int) -> DataFrame:
+    """``prefix`` with each set's group as ``label``, for n-grams of over ``compared`` sets in different groups."""
+    labelled = prefix.join(groups, prefix["id"] == groups["node"], "left").withColumn(
+        "label", F.coalesce("component", "id")).drop("node", "component")
+    apart = labelled.groupBy("token").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias(
+        "holders")).filter((F.col("lo") < F.col("hi")) & (F.col("holders") > compared))
+    return labelled.join(apart.select("token"), "token")
+
+
 def matches(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all sets which matches connect.
 
-    Sets that share a rare n-gram are first compared with those few of them that have the fewest n-grams
-    of their own, as the original has among its altered copies.  Where more sets share one and that
-    leaves them in different groups, pairs across the groups are compared too, except those tried before.
+    Sets that share a rare n-gram are first compared with the one of them that has the fewest n-grams
+    of its own, as the original has among its altered copies.  Where that leaves them in different
+    groups, they are compared with a few more, and then all pairs across the groups that are left.
+    No pair is verified twice.
     """
     prefix = stored(rarest(sets), "rare-ngrams")
     pair = [F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")]
-    pivots = prefix.withColumn("nth", F.row_number().over(Window.partitionBy("token").orderBy("own", "id"))).filter(
-        F.col("nth") <= PIVOTS).select("token", *[F.col(c).alias(f"{c}_a") for c in FIELDS])
-    members = prefix.select("token", *[F.col(c).alias(f"{c}_b") for c in FIELDS])
-    tried = stored(members.join(pivots, "token").filter((F.col("id_a") != F.col("id_b")) & may_match(percent)).select(
-        *pair).distinct(), "ngram-pairs")
-    found = stored(confirmed(tried, sets, percent), "ngram-links")
-    groups = stored(connected_components(found), "ngram-groups")
-    labelled = prefix.join(groups, prefix["id"] == groups["node"], "left").withColumn(
-        "label", F.coalesce("component", "id")).drop("node", "component")
-    unsettled = labelled.groupBy("token").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias(
-        "holders")).filter((F.col("lo") < F.col("hi")) & (F.col("holders") > PIVOTS))
-    open_rows = stored(labelled.join(unsettled.select("token"), "token"), "open-ngrams")
-    pairs = pairs_within(open_rows, "token", "id", (F.col("label_a") < F.col("label_b")) & may_match(percent)).select(*pair).distinct()
-    untried = stored(pairs.join(tried, ["a", "b"], "left_anti"), "further-pairs")
-    further = confirmed(untried, sets, percent)
-    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further)
+    rows, tried, known = prefix.withColumn("label", F.col("id")), None, None
+    for count in PIVOTS:
+        few = rows.withColumn("nth", F.row_number().over(Window.partitionBy("token").orderBy("own", "id"))).filter(F.col("nth") <= count)
+        a, b = (x.select("token", *[F.col(c).alias(f"{c}_{side}") for c in (*FIELDS, "label")]) for x, side in ((few, "a"), (rows, "b")))
+        pairs = b.join(a, "token").filter((F.col("label_a") != F.col("label_b")) & may_match(percent)).select(*pair).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "ngram-pairs")
+        found = confirmed(pairs, sets, percent)
+        groups = stored(connected_components(found.unionByName(known) if known else found), "ngram-groups")
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        tried = tried.unionByName(pairs) if tried else pairs
+        # One more set than these has been compared with all others too.
+        rows = stored(unsettled(prefix, groups, count + 1), "open-ngrams")
+    # Most pairs share many n-grams; the first of them is enough.
+    first = ~F.coalesce(F.arrays_overlap("before_a", "before_b"), F.lit(False))
+    pairs = pairs_within(rows, "token", "id", (F.col("label_a") < F.col("label_b")) & may_match(percent) & first).select(*pair).distinct()
+    further = confirmed(stored(pairs.join(tried, ["a", "b"], "left_anti"), "further-pairs"), sets, percent)
+    return known.unionByName(further)
 
 
 def ngram_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -192,9 +236,8 @@ def ngram_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.min("id").alias("id"), F.max("id").alias("hi")).filter("id = hi").groupBy("id").agg(F.count(F.lit(1)).alias("single"))
     classes = rows.filter("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("own").alias("own"))
     close = stored(classes.join(single, "id", "left").filter("coalesce(single, 0) <= own").select("id", "doc_id"), "close-texts")
-    # Equal texts may come from rows without an id.
-    held = texts.join(close, texts["doc_id"].eqNullSafe(close["doc_id"]), "left_semi")
-    sets = stored(ngram_sets(held, words, percent).join(close.select("id"), "id").dropDuplicates(["id"]), "ngram-sets")
+    sets = stored(ngram_sets(texts, marks(close, "doc_id"), words, percent).join(close.select("id"), "id").dropDuplicates(["id"]),
+                  "ngram-sets")
     groups = connected_components(matches(sets, percent))
     named = rows.select("doc_id", "id", "n").join(groups, rows["id"] == groups["node"], "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("label"))

@@ -55,6 +55,20 @@ def test_ngram_groups_equal_all_pairs(spark, percent):
     assert [got[i] for i in range(len(texts))] == components(texts, 4, percent)
 
 
+def test_copies_meet_on_few_of_their_ngrams(spark):
+    rng = random.Random(5)
+    text = prose(rng, 400)
+    docs = documents(spark, [text, altered(rng, text, 2), altered(rng, text, 2), prose(rng, 400)])
+    wanted = ngram_join.marks(docs.filter("doc_id <> 2"), "doc_id")
+    sets = ngram_join.ngram_sets(docs, wanted, 4, 85).cache()
+    assert sets.count() == 3
+    held = {}
+    for row in ngram_join.rarest(sets).collect():
+        held.setdefault(row["token"], set()).add(row["id"])
+    # Of a row of n-grams that both copies have, only the first is left.
+    assert 1 <= len(held) <= 10 and all(len(ids) == 2 for ids in held.values())
+
+
 def digest(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
